@@ -28,15 +28,16 @@ def total_by(df: DataFrame, keys: list[str], value: str = "OBS_VALUE", name: str
 
 def share_of_total(df: DataFrame, within: list[str], member: str, value: str = "OBS_VALUE",
                    member_value: str = "member_value", total: str = "total_value",
-                   share: str = "share_pct") -> DataFrame:
+                   share: str = "share_pct", required: list[str] | None = None) -> DataFrame:
     """Each member's total and its percentage of the total within a group.
 
-    Rows with a null grouping key are left out; a null member is a member.
-    The group total is a window sum over the aggregated members, which avoids
-    joining the aggregate back to itself.
+    Rows with a null value in one of the ``required`` keys (by default all of
+    ``within``) are left out; a null member is a member. The group total is a
+    window sum over the aggregated members, which avoids joining the aggregate
+    back to itself.
     """
     cond = None
-    for k in within:
+    for k in (within if required is None else required):
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
     base = df.where(cond) if cond is not None else df
