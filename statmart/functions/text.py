@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from statmart.schema import DECLARED_TYPES, NULL_SPELLINGS
 
 # Decimal or exponent notation, or an infinity.
-DOUBLE_TEXT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|Infinity)$"
+DOUBLE_TEXT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|Infinity)\z"
 # A whole number, optionally written with a zero fraction such as 6.0.
-LONG_TEXT_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
+LONG_TEXT_PATTERN = r"^([+-]?[0-9]+)(\.0*)?\z"
 
 
 def without_null_spellings(field: str | Column) -> Column:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HALF_YEAR_PATTERN = r"^[0-9]{4}-S[12]$"
-YEAR_PATTERN = r"^[0-9]{4}$"
-QUARTER_PATTERN = r"^[0-9]{4}-Q[1-4]$"
+HALF_YEAR_PATTERN = r"^[0-9]{4}-S[12]\z"
+YEAR_PATTERN = r"^[0-9]{4}\z"
+QUARTER_PATTERN = r"^[0-9]{4}-Q[1-4]\z"
 
 
 def _col(c: str | Column) -> Column:
