@@ -70,13 +70,15 @@ def report_rejections(lines: DataFrame, limit: int = 200) -> list[tuple[int, str
     return [(r["extract_id"], r["column_name"], r["bad_cells"]) for r in report]
 
 
-def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str = QUARANTINE_TABLE) -> int:
-    """Replace the lake table with the accepted lines and the quarantine table with the rejected ones.
+def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
+    """Replace the lake table with the accepted lines and, when named, the quarantine table with
+    the lines of rejected extracts.
 
     Returns the lake rows written (verified by read-back).
     """
     report_rejections(lines)
-    replace_table(quarantined_lines(lines), quarantine_table)
+    if quarantine_table:
+        replace_table(quarantined_lines(lines), quarantine_table)
     lake = ingest_observations(lines).select(*EXTRACT_TEXT_COLUMNS)
     return replace_table(lake, table)
 

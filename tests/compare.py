@@ -29,7 +29,7 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(value):
+def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
@@ -39,7 +39,7 @@ def _norm(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+        return tuple(normalize(v) for v in value)
     return value
 
 
@@ -68,8 +68,8 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, rel: float = 1e-9, sha
     cols, expected = duckdb_rows(tables_dir, sql)
     got_cols = spark_df.columns
     assert got_cols == cols, f"columns differ: {got_cols} != {cols}"
-    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    exp = [tuple(_norm(v) for v in r) for r in expected]
+    got = [tuple(normalize(v) for v in r) for r in spark_df.collect()]
+    exp = [tuple(normalize(v) for v in r) for r in expected]
     assert len(got) == len(exp), f"row counts differ: {len(got)} != {len(exp)}"
     if not ordered:
         # Sort by the non-float columns, then by all columns, for a stable pairing.
