@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.operators.ordered import max_of_earlier
 from statmart.operators.revisions import PAIR, REVISION_ORDER, latest_per_pair, upsert_lake
 from statmart.operators.typing import (
     LINE_ID,
@@ -163,13 +164,14 @@ def late_arrival_report(lines: DataFrame, allowed_lateness_hours: int = 24) -> D
 
     Extracts arrive in ascending extract_id; the watermark at an extract is the
     greatest fetch time of all earlier extracts minus the allowed lateness.
-    The window runs over one row per extract, not over lines.
+    Lines are first reduced to one row per extract; the running maximum over
+    extracts then runs in parallel ranges (see ``max_of_earlier``).
     """
     extracts = lines.groupBy("extract_id").agg(
         F.min("fetched_at").alias("fetched_at"), F.count_distinct("line_no").alias("n_lines"))
-    earlier = Window.orderBy("extract_id").rowsBetween(Window.unboundedPreceding, -1)
-    with_mark = extracts.withColumn(
-        "watermark", F.max("fetched_at").over(earlier) - F.expr(f"INTERVAL {allowed_lateness_hours} HOURS"))
+    with_max = max_of_earlier(extracts, "extract_id", "fetched_at", "earlier_max")
+    with_mark = with_max.withColumn(
+        "watermark", F.col("earlier_max") - F.expr(f"INTERVAL {allowed_lateness_hours} HOURS"))
     delay = (F.unix_micros(F.col("watermark")) - F.unix_micros(F.col("fetched_at"))) / F.lit(3.6e9)
     return with_mark.where(F.col("fetched_at") < F.col("watermark")).select(
         "extract_id", "fetched_at", "watermark", delay.alias("delay_hours"), "n_lines")

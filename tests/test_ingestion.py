@@ -80,3 +80,20 @@ def test_text_rules_on_made_up_lines(spark):
             assert row[col] == expected, (col, raw, row[col])
         else:
             assert row["failures"][0]["column_name"] == col and row["failures"][0]["raw_value"] == raw
+
+
+def test_max_of_earlier_matches_brute_force(spark):
+    import random
+
+    from statmart.operators.ordered import max_of_earlier
+
+    rng = random.Random(7)
+    ids = rng.sample(range(10**12, 10**12 + 10**6), 700)
+    rows = [(i, rng.random() * 1000 if rng.random() > 0.1 else None) for i in ids]
+    df = spark.createDataFrame(rows, "id long, v double")
+    got = {r["id"]: r["m"] for r in max_of_earlier(df, "id", "v", "m", buckets=16).collect()}
+    best = None
+    for i, v in sorted(rows):
+        assert got[i] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
