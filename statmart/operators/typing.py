@@ -7,7 +7,7 @@ reports and quarantine all read the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmart.functions.text import field_fails, typed_field, without_null_spellings
@@ -18,24 +18,39 @@ CHECKED_COLUMNS = [c for c in EXTRACT_TEXT_COLUMNS if c in DOUBLE_COLUMNS or c i
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (extract_id, line_no): a line landed twice is the same line."""
-    return lines.dropDuplicates(LINE_ID)
+    """One row per (extract_id, line_no): a line landed twice is the same line.
+
+    Keeping the first row of each key by ``row_number`` lets Spark cut every
+    key to one row on the map side (a partial window group limit) before the
+    shuffle, so a line landed many times never crowds one task; it also avoids
+    the sort-based aggregation that keeping whole text rows would need.
+    """
+    order = [F.col(c) for c in ("fetched_at",) if c in lines.columns] or [F.col("extract_id")]
+    first = Window.partitionBy(*LINE_ID).orderBy(*order)
+    return lines.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
+
+
+def failures(lines: DataFrame) -> Column:
+    """Array of (column_name, raw_value) for every cell of a raw text line that fails its declared type."""
+    failing = []
+    for c in CHECKED_COLUMNS:
+        cleaned = without_null_spellings(c)
+        failing.append(F.when(field_fails(c, cleaned, typed_field(c, cleaned)),
+                              F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))))
+    return F.filter(F.array(*failing), lambda cell: cell.isNotNull())
+
+
+def mark_failures(lines: DataFrame) -> DataFrame:
+    """Raw text lines with their ``failures`` array added, text unchanged."""
+    return lines.withColumn("failures", failures(lines))
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
     """Typed lines: ids, ``fetched_at``, the declared columns typed, COMMENT_DSET as text, and
     ``failures``, an array of (column_name, raw_value) for every cell that fails its type."""
-    cleaned = {c: without_null_spellings(c) for c in EXTRACT_TEXT_COLUMNS}
-    typed = {c: typed_field(c, cleaned[c]) for c in EXTRACT_TEXT_COLUMNS}
-    failing = [
-        F.when(field_fails(c, cleaned[c], typed[c]),
-               F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
-        for c in CHECKED_COLUMNS
-    ]
-    failures = F.filter(F.array(*failing), lambda cell: cell.isNotNull())
+    typed = [typed_field(c, without_null_spellings(c)).alias(c) for c in EXTRACT_TEXT_COLUMNS]
     extra = [c for c in ("fetched_at",) if c in lines.columns]
-    return lines.select(
-        *LINE_ID, *extra, *[typed[c].alias(c) for c in EXTRACT_TEXT_COLUMNS], failures.alias("failures"))
+    return lines.select(*LINE_ID, *extra, *typed, failures(lines).alias("failures"))
 
 
 def failing_cells(typed: DataFrame) -> DataFrame:
@@ -49,11 +64,14 @@ def rejected_extract_ids(typed: DataFrame) -> DataFrame:
     return typed.where(F.size("failures") > 0).select("extract_id").distinct()
 
 
-def accepted_lines(typed: DataFrame) -> DataFrame:
+def accepted_lines(typed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Lines of extracts without any failing cell.
 
-    The rejected set is an aggregate over extracts, joined back with a left
-    anti join; no window over an extract puts a whole (possibly huge) extract
-    into one task.
+    ``rejected`` (one row per rejected extract) defaults to the extracts with
+    a failing line in ``typed``. It is an aggregate over extracts, joined back
+    with a left anti join that AQE broadcasts when it is small; no window over
+    an extract puts a whole (possibly huge) extract into one task.
     """
-    return typed.join(rejected_extract_ids(typed), "extract_id", "left_anti").drop("failures")
+    if rejected is None:
+        rejected = rejected_extract_ids(typed)
+    return typed.join(rejected, "extract_id", "left_anti").drop("failures")

@@ -19,38 +19,48 @@ from statmart.operators.typing import (
     accepted_lines,
     distinct_lines,
     failing_cells,
+    mark_failures,
     rejected_extract_ids,
     type_lines,
 )
 from statmart.plans.marts import EU_TREND_KEYS, eu_trend
 from statmart.schema import EXTRACT_TEXT_COLUMNS, LAKE_TABLE, OBSERVATION_NAMES, QUARANTINE_TABLE
-from statmart.sinks.tables import replace_table
+from statmart.sinks.tables import replace_table, stage
 from statmart.sources.lake import read_extract_lines, read_observations, read_table
 
 log = logging.getLogger("statmart.ingestion")
 
 
 def accepted_typed_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines of accepted extracts, typed: ids, fetched_at, 31 declared columns, COMMENT_DSET."""
-    return accepted_lines(type_lines(distinct_lines(lines)))
+    """Distinct lines of accepted extracts, typed: ids, fetched_at, 31 declared columns, COMMENT_DSET.
+
+    Rejected extracts are found on the raw lines (repeats cannot change the
+    verdict), so only the accepted side pays for deduplication.
+    """
+    rejected = rejected_extract_ids(mark_failures(lines))
+    return accepted_lines(type_lines(distinct_lines(lines)), rejected)
+
+
+def failure_report(marked: DataFrame) -> DataFrame:
+    """Per extract and declared column of distinct marked lines: failing cells and one raw example."""
+    return failing_cells(marked).groupBy("extract_id", "column_name").agg(
+        F.count(F.lit(1)).alias("bad_cells"), F.min("raw_value").alias("example"))
 
 
 def cast_failure_report(lines: DataFrame) -> DataFrame:
     """Per extract and declared column: the number of cells failing the type, and one raw example."""
-    cells = failing_cells(type_lines(distinct_lines(lines)))
-    return cells.groupBy("extract_id", "column_name").agg(
-        F.count(F.lit(1)).alias("bad_cells"), F.min("raw_value").alias("example"))
+    return failure_report(mark_failures(distinct_lines(lines)))
 
 
 def quarantine_rows(lines: DataFrame) -> DataFrame:
     """Every failing cell of every rejected extract, with its raw text."""
-    return failing_cells(type_lines(distinct_lines(lines)))
+    return failing_cells(mark_failures(distinct_lines(lines)))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """All distinct lines of rejected extracts, unchanged, for correction and reload."""
-    distinct = distinct_lines(lines)
-    return distinct.join(rejected_extract_ids(type_lines(distinct)), "extract_id", "left_semi")
+    rejected = rejected_extract_ids(mark_failures(lines))
+    return distinct_lines(lines).join(rejected, "extract_id", "left_semi")
 
 
 def ingest_observations(lines: DataFrame) -> DataFrame:
@@ -58,30 +68,43 @@ def ingest_observations(lines: DataFrame) -> DataFrame:
     return accepted_typed_lines(lines).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
 
 
-def report_rejections(lines: DataFrame, limit: int = 200) -> list[tuple[int, str, int]]:
+def report_rejections(marked: DataFrame, limit: int = 200) -> list[tuple[int, str, int]]:
     """Log rejected extracts with their failing columns; returns (extract_id, column, bad_cells).
 
     Only the per-(extract, column) summary comes to the driver, capped at
-    ``limit`` entries for the log; the quarantine table keeps every cell.
+    ``limit`` entries for the log; the quarantine table keeps every line.
     """
-    report = cast_failure_report(lines).orderBy("extract_id", "column_name").limit(limit).collect()
+    report = failure_report(marked).orderBy("extract_id", "column_name").limit(limit).collect()
     for row in report:
         log.warning("rejected extract %s: %d cells in %s fail the declared type (e.g. %r)",
                     row["extract_id"], row["bad_cells"], row["column_name"], row["example"])
     return [(r["extract_id"], r["column_name"], r["bad_cells"]) for r in report]
 
 
-def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
-    """Replace the lake table with the accepted lines and, when named, the quarantine table with
-    the lines of rejected extracts.
+def stage_marked_lines(lines: DataFrame) -> DataFrame:
+    """Distinct raw lines with their failing cells, written once for the load's several outputs."""
+    return stage(mark_failures(distinct_lines(lines)), "marked_lines")
 
-    Returns the lake rows written (verified by read-back).
-    """
-    report_rejections(lines)
+
+def accepted_from_marked(marked: DataFrame) -> DataFrame:
+    """Typed accepted lines (ids and the 32 text columns typed) from staged marked lines."""
+    rejected = rejected_extract_ids(marked)
+    return accepted_lines(type_lines(marked.drop("failures")), rejected).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
+
+
+def load_marked(marked: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
+    """Replace the lake table with the accepted lines and, when named, the quarantine table with
+    the lines of rejected extracts, both from staged marked lines. Returns the lake rows written."""
+    report_rejections(marked)
     if quarantine_table:
-        replace_table(quarantined_lines(lines), quarantine_table)
-    lake = ingest_observations(lines).select(*EXTRACT_TEXT_COLUMNS)
-    return replace_table(lake, table)
+        rejected = rejected_extract_ids(marked)
+        replace_table(marked.drop("failures").join(rejected, "extract_id", "left_semi"), quarantine_table)
+    return replace_table(accepted_from_marked(marked).select(*EXTRACT_TEXT_COLUMNS), table)
+
+
+def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
+    """Load fetched extract lines into the lake table (see ``load_marked``); returns rows written."""
+    return load_marked(stage_marked_lines(lines), table, quarantine_table)
 
 
 def latest_observation(lines: DataFrame) -> DataFrame:
@@ -119,8 +142,12 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 
 def upsert_observations(lake: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lake with the latest landed revision of each series period merged in."""
-    return upsert_lake(lake, latest_lines(lines))
+    """The lake with the latest landed revision of each series period merged in.
+
+    The latest lines feed both the anti join and the union, so they are
+    computed once and staged.
+    """
+    return upsert_lake(lake, stage(latest_lines(lines), "latest_lines"))
 
 
 def mart_revision_diff(lake: DataFrame, lines: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -189,10 +216,10 @@ def run_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the lake table with the accepted extracts; return the accepted lines."""
-    lines = read_extract_lines(spark, tables_dir)
-    load_lake(lines)
-    return ingest_observations(lines)
+    """Replace the lake and quarantine tables from the landed lines; return the accepted lines."""
+    marked = stage_marked_lines(read_extract_lines(spark, tables_dir))
+    load_marked(marked)
+    return accepted_from_marked(marked)
 
 
 def run_latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from statmart.plans.codelists import load_codelists, read_codelist_docs
 from statmart.plans.ingestion import load_lake
 from statmart.schema import CODELIST_TABLE, LAKE_TABLE, MART_TABLES, OBSERVATION_NAMES
 from statmart.session import input_tag
-from statmart.sinks.tables import read_published, replace_table
+from statmart.sinks.tables import read_published, replace_table, stage
 from statmart.sources.lake import read_extract_lines, read_observations
 
 log = logging.getLogger("statmart.jobs")
@@ -143,12 +143,11 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
 
     exists = spark.catalog.tableExists
     handled = read_published(spark, handled_name) if exists(handled_name) else None
-    distinct = distinct_lines(lines)
-    new_ids = distinct.select("extract_id").distinct()
+    new_ids = lines.select("extract_id").distinct()
     if handled is not None:
         new_ids = new_ids.join(handled.select("extract_id"), "extract_id", "left_anti")
-    new_lines = distinct.join(new_ids, "extract_id", "left_semi")
-    typed = type_lines(new_lines)
+    new_lines = distinct_lines(lines.join(new_ids, "extract_id", "left_semi"))
+    typed = stage(type_lines(new_lines), "incremental_lines")
     outcomes = typed.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("lines"), F.max(F.size("failures")).alias("worst")).select(
         "extract_id",

@@ -1,5 +1,12 @@
 """Sinks: verified, all-or-nothing table replacement."""
 
-from statmart.sinks.tables import WriteVerificationError, read_published, replace_table, table_root, write_verified
+from statmart.sinks.tables import (
+    WriteVerificationError,
+    read_published,
+    replace_table,
+    stage,
+    table_root,
+    write_verified,
+)
 
-__all__ = ["WriteVerificationError", "read_published", "replace_table", "table_root", "write_verified"]
+__all__ = ["WriteVerificationError", "read_published", "replace_table", "stage", "table_root", "write_verified"]

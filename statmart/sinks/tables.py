@@ -26,7 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.session import warehouse_root
+from statmart.session import checkpoint_root, warehouse_root
 
 log = logging.getLogger("statmart.sinks")
 
@@ -94,3 +94,17 @@ def replace_table(df: DataFrame, table: str, attempts: int = 3, partition_by: li
 def read_published(spark: SparkSession, table: str) -> DataFrame:
     """Current version of a published table."""
     return spark.table(_quote(table))
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint directory and read it back.
+
+    Used where one intermediate result feeds several outputs: the work is done
+    once, the lineage is cut, and later reads are pruned columnar scans. The
+    folder is new for every call and stays with the checkpoint directory's
+    retention.
+    """
+    spark = df.sparkSession
+    location = f"{checkpoint_root(spark)}/staged/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
