@@ -50,21 +50,20 @@ def read_csv_extracts(spark: SparkSession, paths: str | list[str], columns: list
         F.array(*positional).alias("fields"),
     )
     # Records of one file are read in order by one task, so their ids are consecutive.
+    # Each file's header is resolved once into a permutation: for every target
+    # column, its 0-based position in that file (-1 when absent). The per-file
+    # table is small and joins back by broadcast; each record is then reordered
+    # with one array transform.
+    targets = F.array(*[F.lit(c) for c in columns])
     headers = records.groupBy("path").agg(
         F.min("record_id").alias("first_id"),
         F.min_by("fields", "record_id").alias("header"),
-    )
+    ).select("path", "first_id",
+             F.transform(targets, lambda name: F.array_position("header", name).cast("int") - 1).alias("perm"))
     numbered = records.join(headers, "path").withColumn(
         "line_no", F.col("record_id") - F.col("first_id") + F.lit(1))
     body = numbered.where(F.col("line_no") > 1)
-
-    def field(name: str) -> Column:
-        pos = F.array_position("header", name).cast("int")
-        value = F.when(pos > 0, F.try_element_at("fields", pos))
-        return F.when(value != "", value).alias(name)
-
-    return body.select(
-        extract_id_from_path(F.col("path")).alias("extract_id"),
-        F.col("line_no"),
-        *[field(c) for c in columns],
-    )
+    ordered = F.transform("perm", lambda p: F.when(p >= 0, F.col("fields")[p]))
+    bound = body.select(extract_id_from_path(F.col("path")).alias("extract_id"), "line_no", ordered.alias("values"))
+    return bound.select("extract_id", "line_no",
+                        *[F.nullif(F.col("values")[i], F.lit("")).alias(c) for i, c in enumerate(columns)])
