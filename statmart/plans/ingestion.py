@@ -25,7 +25,7 @@ from statmart.operators.typing import (
 )
 from statmart.plans.marts import EU_TREND_KEYS, eu_trend
 from statmart.schema import EXTRACT_TEXT_COLUMNS, LAKE_TABLE, OBSERVATION_NAMES, QUARANTINE_TABLE
-from statmart.sinks.tables import replace_table, stage
+from statmart.sinks.tables import replace_table
 from statmart.sources.lake import read_extract_lines, read_observations, read_table
 
 log = logging.getLogger("statmart.ingestion")
@@ -68,43 +68,32 @@ def ingest_observations(lines: DataFrame) -> DataFrame:
     return accepted_typed_lines(lines).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
 
 
-def report_rejections(marked: DataFrame, limit: int = 200) -> list[tuple[int, str, int]]:
+def report_rejections(lines: DataFrame, limit: int = 200) -> list[tuple[int, str, int]]:
     """Log rejected extracts with their failing columns; returns (extract_id, column, bad_cells).
 
     Only the per-(extract, column) summary comes to the driver, capped at
-    ``limit`` entries for the log; the quarantine table keeps every line.
+    ``limit`` entries for the log; the quarantine table keeps every line. The
+    report reads only the ids and the eleven typed columns of the lines.
     """
-    report = failure_report(marked).orderBy("extract_id", "column_name").limit(limit).collect()
+    report = cast_failure_report(lines).orderBy("extract_id", "column_name").limit(limit).collect()
     for row in report:
         log.warning("rejected extract %s: %d cells in %s fail the declared type (e.g. %r)",
                     row["extract_id"], row["bad_cells"], row["column_name"], row["example"])
     return [(r["extract_id"], r["column_name"], r["bad_cells"]) for r in report]
 
 
-def stage_marked_lines(lines: DataFrame) -> DataFrame:
-    """Distinct raw lines with their failing cells, written once for the load's several outputs."""
-    return stage(mark_failures(distinct_lines(lines)), "marked_lines")
-
-
-def accepted_from_marked(marked: DataFrame) -> DataFrame:
-    """Typed accepted lines (ids and the 32 text columns typed) from staged marked lines."""
-    rejected = rejected_extract_ids(marked)
-    return accepted_lines(type_lines(marked.drop("failures")), rejected).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
-
-
-def load_marked(marked: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
+def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
     """Replace the lake table with the accepted lines and, when named, the quarantine table with
-    the lines of rejected extracts, both from staged marked lines. Returns the lake rows written."""
-    report_rejections(marked)
-    if quarantine_table:
-        rejected = rejected_extract_ids(marked)
-        replace_table(marked.drop("failures").join(rejected, "extract_id", "left_semi"), quarantine_table)
-    return replace_table(accepted_from_marked(marked).select(*EXTRACT_TEXT_COLUMNS), table)
+    the lines of rejected extracts. Returns the lake rows written (verified by read-back).
 
-
-def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
-    """Load fetched extract lines into the lake table (see ``load_marked``); returns rows written."""
-    return load_marked(stage_marked_lines(lines), table, quarantine_table)
+    The rejection verdict is a narrow aggregate over ids and typed columns, so
+    it is cheaper to derive it again for each output than to write a copy of
+    the wide text lines.
+    """
+    report_rejections(lines)
+    if quarantine_table:
+        replace_table(quarantined_lines(lines), quarantine_table)
+    return replace_table(ingest_observations(lines).select(*EXTRACT_TEXT_COLUMNS), table)
 
 
 def latest_observation(lines: DataFrame) -> DataFrame:
@@ -144,10 +133,10 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 def upsert_observations(lake: DataFrame, lines: DataFrame) -> DataFrame:
     """The lake with the latest landed revision of each series period merged in.
 
-    The latest lines feed both the anti join and the union, so they are
-    computed once and staged.
+    The anti join needs only the (KEY, TIME_PERIOD) keys of the latest lines,
+    so that branch reads a few pruned columns of the landing.
     """
-    return upsert_lake(lake, stage(latest_lines(lines), "latest_lines"))
+    return upsert_lake(lake, latest_lines(lines))
 
 
 def mart_revision_diff(lake: DataFrame, lines: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -217,9 +206,9 @@ def run_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the lake and quarantine tables from the landed lines; return the accepted lines."""
-    marked = stage_marked_lines(read_extract_lines(spark, tables_dir))
-    load_marked(marked)
-    return accepted_from_marked(marked)
+    lines = read_extract_lines(spark, tables_dir)
+    load_lake(lines)
+    return ingest_observations(lines)
 
 
 def run_latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
