@@ -22,7 +22,7 @@ from statmart.plans.codelists import load_codelists, read_codelist_docs
 from statmart.plans.ingestion import load_lake
 from statmart.schema import CODELIST_TABLE, LAKE_TABLE, MART_TABLES, OBSERVATION_NAMES
 from statmart.session import input_tag
-from statmart.sinks.tables import read_published, replace_table
+from statmart.sinks.tables import read_published, replace_partitions, replace_table
 from statmart.sources.lake import read_extract_lines, read_observations
 
 log = logging.getLogger("statmart.jobs")
@@ -116,23 +116,31 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HANDLED_TABLE = "handled_extracts"
 LATEST_TABLE = "latest_lines"
+BUCKET = "key_bucket"
 
 
 def _qualified(database: str, table: str) -> str:
     return f"{database}.{table}"
 
 
+def key_bucket(buckets: int) -> F.Column:
+    """Hash bucket of a series key; the incremental tables are partitioned by it."""
+    return F.pmod(F.xxhash64("KEY"), F.lit(buckets)).cast("int")
+
+
 def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFrame,
-                        database: str = "statmart_incremental") -> DataFrame:
+                        database: str = "statmart_incremental", buckets: int = 64) -> DataFrame:
     """Handle only extracts no earlier run handled and merge their latest values into the lake.
 
     State lives in ``database``: the handled extracts (the commit record of
     each run), the latest line per series period over all accepted lines
-    handled so far, the lake and the four marts. A run writes, in order, the
-    latest lines, the lake, the marts and last the handled extracts. Every
-    step is recomputed from the previous published state and the new
-    extracts' lines, and choosing the latest line is idempotent, so a run
-    stopped anywhere and run again neither loses nor double-merges an extract.
+    handled so far, the lake and the four marts. The lake and the latest lines
+    are partitioned by a hash bucket of KEY, and a run rewrites only the
+    buckets its new lines touch. A run writes, in order, the latest lines, the
+    lake, the marts and last the handled extracts. Every step is recomputed
+    from the published state and the new extracts' lines, and choosing the
+    latest line is idempotent, so a run stopped anywhere and run again neither
+    loses nor double-merges an extract.
     Returns one row per extract handled in this run: extract_id, outcome, lines.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -157,21 +165,27 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
     try:
         if outcomes.isEmpty():
             return outcomes.select("extract_id", "outcome", "lines")
+        bucket = key_bucket(buckets)
+        if not exists(lake_name):
+            replace_partitions(base_lake.select(*OBSERVATION_NAMES).withColumn(BUCKET, bucket), lake_name, BUCKET)
         loaded = outcomes.where(F.col("outcome") == "loaded").select("extract_id")
-        accepted = typed.join(loaded, "extract_id", "left_semi").where(F.col("TIME_PERIOD").isNotNull())
-        keep = OBSERVATION_NAMES + REVISION_ORDER
-        candidates = accepted.select(*keep)
-        if exists(latest_name):
-            candidates = read_published(spark, latest_name).unionByName(candidates)
-        latest = latest_per_pair(candidates, keep)
-        replace_table(latest, latest_name)
-
-        touched = accepted.select(*PAIR).distinct()
-        winners = read_published(spark, latest_name).join(touched, PAIR, "left_semi")
-        lake = read_published(spark, lake_name) if exists(lake_name) else base_lake.select(*OBSERVATION_NAMES)
-        replace_table(upsert_lake(lake, winners), lake_name)
-
-        publish_marts(read_published(spark, lake_name),
+        accepted = typed.join(loaded, "extract_id", "left_semi").where(
+            F.col("TIME_PERIOD").isNotNull()).withColumn(BUCKET, bucket)
+        touched_buckets = [r[0] for r in accepted.select(BUCKET).distinct().collect()]
+        if touched_buckets:
+            in_touched = F.col(BUCKET).isin(touched_buckets)
+            keep = OBSERVATION_NAMES + REVISION_ORDER + [BUCKET]
+            candidates = accepted.select(*keep)
+            if exists(latest_name):
+                candidates = read_published(spark, latest_name).where(in_touched).unionByName(candidates)
+            replace_partitions(latest_per_pair(candidates, keep), latest_name, BUCKET)
+
+            touched = accepted.select(*PAIR).distinct()
+            winners = read_published(spark, latest_name).where(in_touched).join(touched, PAIR, "left_semi")
+            lake = read_published(spark, lake_name).where(in_touched)
+            replace_partitions(upsert_lake(lake, winners, columns=OBSERVATION_NAMES + [BUCKET]), lake_name, BUCKET)
+
+        publish_marts(read_published(spark, lake_name).select(*OBSERVATION_NAMES),
                       {m: _qualified(database, t) for m, t in MART_TABLES.items()})
 
         record = outcomes.withColumn("run_id", F.lit(run_id))

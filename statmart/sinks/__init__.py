@@ -3,9 +3,10 @@
 from statmart.sinks.tables import (
     WriteVerificationError,
     read_published,
+    replace_partitions,
     replace_table,
     table_root,
     write_verified,
 )
 
-__all__ = ["WriteVerificationError", "read_published", "replace_table", "table_root", "write_verified"]
+__all__ = ["WriteVerificationError", "read_published", "replace_partitions", "replace_table", "table_root", "write_verified"]

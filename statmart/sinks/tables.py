@@ -95,3 +95,49 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
     """Current version of a published table."""
     return spark.table(_quote(table))
 
+
+
+def replace_partitions(df: DataFrame, table: str, partition_col: str, attempts: int = 3) -> int:
+    """Replace only the partitions of ``table`` that ``df`` holds rows for; returns rows written.
+
+    ``df`` is written, partitioned by ``partition_col``, into a fresh version
+    folder and audited like :func:`replace_table`; then each written partition
+    of the catalog table is pointed at its new folder (or added). Partitions
+    ``df`` has no rows for keep their current data, so an update touching a
+    few partitions rewrites only those. Each partition switches atomically;
+    a stop between switches leaves some partitions new and some old, which a
+    rerun of an idempotent update converges.
+    """
+    spark = df.sparkSession
+    root = table_root(spark, table)
+    quoted = _quote(table)
+    last_error: Exception | None = None
+    for attempt in range(1, attempts + 1):
+        location = f"{root}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        try:
+            rows = write_verified(df, location, [partition_col])
+        except Exception as error:  # retried below, raised after the last attempt
+            last_error = error
+            log.warning("writing %s failed (attempt %d of %d): %s", table, attempt, attempts, error)
+            continue
+        if rows == 0:
+            return 0
+        written = spark.read.parquet(location).select(partition_col).distinct().collect()
+        if not spark.catalog.tableExists(table):
+            # The partition column is inferred from the folder layout of the version.
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
+        else:
+            existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quoted}").collect()}
+            for row in written:
+                value = row[0]
+                spec = f"{partition_col}={value}"
+                path = f"{location}/{spec}"
+                if spec in existing:
+                    spark.sql(f"ALTER TABLE {quoted} PARTITION (`{partition_col}`={value!r}) SET LOCATION '{path}'")
+                else:
+                    spark.sql(f"ALTER TABLE {quoted} ADD PARTITION (`{partition_col}`={value!r}) LOCATION '{path}'")
+            spark.sql(f"REFRESH TABLE {quoted}")
+        log.info("replaced %d partitions of %s with %d rows at %s", len(written), table, rows, location)
+        return rows
+    raise RuntimeError(f"giving up on table {table} after {attempts} attempts") from last_error

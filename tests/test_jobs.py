@@ -108,3 +108,35 @@ def test_incremental_runs_equal_one_run(spark, mid_dir, monkeypatch):
     rest = jobs.incremental_refresh(spark, obs, lines, "inc_steps")
     assert sorted(r["extract_id"] for r in rest.collect()) == ids[len(ids) // 2:]
     _assert_same_state(spark, "inc_steps", "inc_single")
+
+
+def test_incremental_run_rewrites_only_touched_buckets(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from statmart.operators.typing import mark_failures, rejected_extract_ids
+
+    obs = read_observations(spark, small_dir)
+    lines = read_extract_lines(spark, small_dir)
+    jobs.incremental_refresh(spark, obs, lines, "inc_buckets")
+
+    def folders():
+        lake = spark.table("inc_buckets.lake_observations")
+        rows = lake.select("key_bucket", F.regexp_extract(F.input_file_name(), r"/(v[^/]+)/", 1).alias("v"))
+        return {r[0]: r[1] for r in rows.distinct().collect()}
+
+    before = folders()
+    # A made-up three-line revision extract, copied from an accepted extract under a new id.
+    rejected = {r[0] for r in rejected_extract_ids(mark_failures(lines)).collect()}
+    source = min(r[0] for r in lines.select("extract_id").distinct().collect() if r[0] not in rejected)
+    revision = (lines.where((F.col("extract_id") == source) & F.col("line_no").between(2, 4))
+                .withColumn("extract_id", F.lit(source + 10**6))
+                .withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 400 DAYS")))
+    keys = [r[0] for r in revision.select("KEY").distinct().collect()]
+    touched = {r[0] for r in spark.createDataFrame([(k,) for k in keys], "KEY string").select(
+        jobs.key_bucket(64)).distinct().collect()}
+    report = jobs.incremental_refresh(spark, obs, lines.unionByName(revision), "inc_buckets").collect()
+    assert [(r["extract_id"], r["outcome"], r["lines"]) for r in report] == [(source + 10**6, "loaded", 3)]
+    after = folders()
+    assert set(after) == set(before)
+    changed = {b for b in after if after[b] != before[b]}
+    assert changed == touched
