@@ -289,7 +289,8 @@ SELECT KEY, TIME_PERIOD, count(*) AS versions, count(DISTINCT OBS_VALUE) AS dist
        arg_min_null(OBS_VALUE, (fetched_at, extract_id, line_no)) AS first_value,
        arg_max_null(OBS_VALUE, (fetched_at, extract_id, line_no)) AS last_value,
        min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
-       arg_max_null(OBS_VALUE, (fetched_at, extract_id, line_no)) - arg_min_null(OBS_VALUE, (fetched_at, extract_id, line_no))
+       arg_max_null(OBS_VALUE, (fetched_at, extract_id, line_no))
+         - arg_min_null(OBS_VALUE, (fetched_at, extract_id, line_no))
          AS change
 FROM ({ACCEPTED_LINES_SQL}) a WHERE TIME_PERIOD IS NOT NULL GROUP BY 1, 2
 """

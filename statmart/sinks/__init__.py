@@ -9,4 +9,11 @@ from statmart.sinks.tables import (
     write_verified,
 )
 
-__all__ = ["WriteVerificationError", "read_published", "replace_partitions", "replace_table", "table_root", "write_verified"]
+__all__ = [
+    "WriteVerificationError",
+    "read_published",
+    "replace_partitions",
+    "replace_table",
+    "table_root",
+    "write_verified",
+]

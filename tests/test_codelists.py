@@ -64,7 +64,8 @@ MADE_UP_DOCS = [
 def test_json_scan_and_flatten_brute_force(spark, request, source):
     if source == "made_up":
         docs = spark.createDataFrame(
-            [(d, 0, None, b) for d, b in MADE_UP_DOCS], "doc_id long, source_id long, published_at timestamp, body string")
+            [(d, 0, None, b) for d, b in MADE_UP_DOCS],
+            "doc_id long, source_id long, published_at timestamp, body string")
         bodies = dict(MADE_UP_DOCS)
     else:
         tables = request.getfixturevalue(source)
