@@ -166,8 +166,7 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
         if outcomes.isEmpty():
             return outcomes.select("extract_id", "outcome", "lines")
         bucket = key_bucket(buckets)
-        if not exists(lake_name):
-            replace_partitions(base_lake.select(*OBSERVATION_NAMES).withColumn(BUCKET, bucket), lake_name, BUCKET)
+        seeded = exists(lake_name)
         loaded = outcomes.where(F.col("outcome") == "loaded").select("extract_id")
         accepted = typed.join(loaded, "extract_id", "left_semi").where(
             F.col("TIME_PERIOD").isNotNull()).withColumn(BUCKET, bucket)
@@ -182,8 +181,14 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
 
             touched = accepted.select(*PAIR).distinct()
             winners = read_published(spark, latest_name).where(in_touched).join(touched, PAIR, "left_semi")
-            lake = read_published(spark, lake_name).where(in_touched)
+            if seeded:
+                lake = read_published(spark, lake_name).where(in_touched)
+            else:
+                # First run: the whole seed lake is written once, already merged.
+                lake = base_lake.select(*OBSERVATION_NAMES).withColumn(BUCKET, bucket)
             replace_partitions(upsert_lake(lake, winners, columns=OBSERVATION_NAMES + [BUCKET]), lake_name, BUCKET)
+        elif not seeded:
+            replace_partitions(base_lake.select(*OBSERVATION_NAMES).withColumn(BUCKET, bucket), lake_name, BUCKET)
 
         publish_marts(read_published(spark, lake_name).select(*OBSERVATION_NAMES),
                       {m: _qualified(database, t) for m, t in MART_TABLES.items()})

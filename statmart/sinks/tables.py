@@ -111,11 +111,14 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, attempts:
     spark = df.sparkSession
     root = table_root(spark, table)
     quoted = _quote(table)
+    # Group rows by partition before writing, so each partition gets a few
+    # well-sized files; adaptive execution splits a skewed partition's rows.
+    grouped = df.hint("rebalance", partition_col)
     last_error: Exception | None = None
     for attempt in range(1, attempts + 1):
         location = f"{root}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         try:
-            rows = write_verified(df, location, [partition_col])
+            rows = write_verified(grouped, location, [partition_col])
         except Exception as error:  # retried below, raised after the last attempt
             last_error = error
             log.warning("writing %s failed (attempt %d of %d): %s", table, attempt, attempts, error)
