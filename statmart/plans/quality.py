@@ -90,6 +90,32 @@ def series_attribute_drift(obs: DataFrame) -> DataFrame:
     return agg.where(F.col("n_values") >= 2)
 
 
+def confidentiality_profile(obs: DataFrame) -> DataFrame:
+    """Per reporting country and period: rows, confidential (C) and not-for-publication (N) rows,
+    and the percentage of rows withheld, rounded half-up to two places."""
+    conf = F.col("CONF_STATUS")
+    agg = obs.groupBy("REF_AREA", "TIME_PERIOD").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(conf == "C").alias("n_confidential"),
+        F.count_if(conf == "N").alias("n_not_published"),
+    )
+    withheld = F.col("n_confidential") + F.col("n_not_published")
+    return agg.withColumn("withheld_pct", F.round(withheld / F.col("n_rows") * F.lit(100), 2))
+
+
+def series_break_report(obs: DataFrame) -> DataFrame:
+    """Series periods flagged as a break (OBS_STATUS 'B'): the mean present value, the mean
+    pre-break value and their ratio (null when the pre-break value is missing or zero)."""
+    breaks = obs.where(F.col("OBS_STATUS") == "B")
+    agg = breaks.groupBy("KEY", "TIME_PERIOD").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(present_value("OBS_VALUE")).alias("value"),
+        F.avg(present_value("PRE_BREAK_VALUE")).alias("pre_break_value"),
+    )
+    pre = F.col("pre_break_value")
+    return agg.withColumn("break_ratio", F.try_divide(F.col("value"), F.when(pre != 0, pre)))
+
+
 def _runner(fn):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(read_observations(spark, tables_dir))
@@ -103,6 +129,8 @@ run_dedupe_observations = _runner(dedupe_observations)
 run_conflicting_duplicates = _runner(conflicting_duplicates)
 run_column_profile = _runner(column_profile)
 run_series_attribute_drift = _runner(series_attribute_drift)
+run_confidentiality_profile = _runner(confidentiality_profile)
+run_series_break_report = _runner(series_break_report)
 
 # Reference SQL (DuckDB dialect) over a view named ``observations``.
 DEDUPE_OBSERVATIONS_SQL = (
@@ -148,3 +176,21 @@ def _profile_sql() -> str:
 
 
 COLUMN_PROFILE_SQL = _profile_sql()
+
+CONFIDENTIALITY_PROFILE_SQL = """
+SELECT REF_AREA, TIME_PERIOD, count(*) AS n_rows,
+       count(*) FILTER (WHERE CONF_STATUS = 'C') AS n_confidential,
+       count(*) FILTER (WHERE CONF_STATUS = 'N') AS n_not_published,
+       CAST(round(CAST(CAST((count(*) FILTER (WHERE CONF_STATUS = 'C') + count(*) FILTER (WHERE CONF_STATUS = 'N'))
+                            / count(*) * 100 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS withheld_pct
+FROM observations GROUP BY 1, 2
+"""
+
+SERIES_BREAK_REPORT_SQL = """
+SELECT KEY, TIME_PERIOD, count(*) AS n_rows,
+       avg(CASE WHEN NOT isnan(OBS_VALUE) THEN OBS_VALUE END) AS value,
+       avg(CASE WHEN NOT isnan(PRE_BREAK_VALUE) THEN PRE_BREAK_VALUE END) AS pre_break_value,
+       avg(CASE WHEN NOT isnan(OBS_VALUE) THEN OBS_VALUE END)
+         / nullif(avg(CASE WHEN NOT isnan(PRE_BREAK_VALUE) THEN PRE_BREAK_VALUE END), 0) AS break_ratio
+FROM observations WHERE OBS_STATUS = 'B' GROUP BY 1, 2
+"""
