@@ -26,6 +26,10 @@ def build_session(master: str | None = None, app_name: str = "statmart", shuffle
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (deduplicated lines, latest value per series period) grows with the
+        # data; RocksDB keeps it off the JVM heap and checkpoints it incrementally.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
