@@ -44,18 +44,27 @@ def _grouping_id(keys: list[str]) -> int:
     return sum(1 << (n - 1 - i) for i, k in enumerate(_ALL_KEYS) if k not in keys)
 
 
-def compute_marts(obs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The four marts from one scan of the lake.
-
-    One aggregation over four grouping sets reads the six key columns and the
-    measure once and shuffles only partial sums; the share marts add a window
-    over the (small) aggregated parts. Returns the marts and the shared
-    aggregate, which the caller persists while it writes and then releases.
+def mart_partials(obs: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Partial sums of all four marts in one aggregation over four grouping sets.
+
+    One scan reads the six key columns and the measure once and shuffles only
+    partial sums; ``gid`` tells the grouping sets apart (a null key inside a
+    set is a real null member). ``extra_keys`` are added to every set, to keep
+    separate partial sums per, say, key bucket; being in every set, they leave
+    ``gid`` unchanged.
     """
-    rows = present_rows(obs).select(*_ALL_KEYS, "OBS_VALUE")
-    sets = [MART_KEYS[m] for m in MART_KEYS]
-    shared = rows.groupingSets(sets, *_ALL_KEYS).agg(
+    extra = list(extra_keys or [])
+    rows = present_rows(obs).select(*extra, *_ALL_KEYS, "OBS_VALUE")
+    sets = [extra + MART_KEYS[m] for m in MART_KEYS]
+    return rows.groupingSets(sets, *extra, *_ALL_KEYS).agg(
         F.sum("OBS_VALUE").alias("total_value"), F.grouping_id().alias("gid"))
+
+
+def split_marts(shared: DataFrame) -> dict[str, DataFrame]:
+    """The four marts from one row per (gid, keys) of summed measures.
+
+    The share marts add a window over the (small) aggregated parts.
+    """
     marts: dict[str, DataFrame] = {}
     for name, keys in MART_KEYS.items():
         part = shared.where(F.col("gid") == _grouping_id(keys))
@@ -69,13 +78,25 @@ def compute_marts(obs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
             ).withColumn("share_pct", share_pct(value, "total_value"))
         else:
             marts[name] = part.select(*keys, "total_value")
-    return marts, shared
+    return marts
 
 
-def publish_marts(obs: DataFrame, tables: dict[str, str] | None = None) -> list[tuple[str, str, int]]:
-    """Compute the four marts and replace their tables; returns (mart, table, rows written)."""
-    tables = tables or MART_TABLES
-    marts, shared = compute_marts(obs)
+def compute_marts(obs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The four marts from one scan of the lake, and the shared aggregate they are cut from.
+
+    The caller persists the shared aggregate while it writes the marts and then releases it.
+    """
+    shared = mart_partials(obs)
+    return split_marts(shared), shared
+
+
+def marts_from_partials(partials: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The four marts from per-bucket partial sums: a small aggregation over the partials."""
+    shared = partials.groupBy("gid", *_ALL_KEYS).agg(F.sum("total_value").alias("total_value"))
+    return split_marts(shared), shared
+
+
+def _publish(marts: dict[str, DataFrame], shared: DataFrame, tables: dict[str, str]) -> list[tuple[str, str, int]]:
     shared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = []
@@ -88,6 +109,12 @@ def publish_marts(obs: DataFrame, tables: dict[str, str] | None = None) -> list[
         shared.unpersist()
 
 
+def publish_marts(obs: DataFrame, tables: dict[str, str] | None = None) -> list[tuple[str, str, int]]:
+    """Compute the four marts and replace their tables; returns (mart, table, rows written)."""
+    marts, shared = compute_marts(obs)
+    return _publish(marts, shared, tables or MART_TABLES)
+
+
 def run_publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the four dashboard marts from the observation table; one report row per mart."""
     written = publish_marts(read_observations(spark, tables_dir))
@@ -117,6 +144,7 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 HANDLED_TABLE = "handled_extracts"
 LATEST_TABLE = "latest_lines"
 BUCKET = "key_bucket"
+PARTIALS_TABLE = "mart_partials"
 
 
 def _qualified(database: str, table: str) -> str:
@@ -147,6 +175,7 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
     handled_name = _qualified(database, HANDLED_TABLE)
     latest_name = _qualified(database, LATEST_TABLE)
     lake_name = _qualified(database, LAKE_TABLE)
+    partials_name = _qualified(database, PARTIALS_TABLE)
     run_id = uuid.uuid4().hex
 
     exists = spark.catalog.tableExists
@@ -190,8 +219,15 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
         elif not seeded:
             replace_partitions(base_lake.select(*OBSERVATION_NAMES).withColumn(BUCKET, bucket), lake_name, BUCKET)
 
-        publish_marts(read_published(spark, lake_name).select(*OBSERVATION_NAMES),
-                      {m: _qualified(database, t) for m, t in MART_TABLES.items()})
+        # Mart partial sums are kept per key bucket; only touched buckets are summed again.
+        lake_now = read_published(spark, lake_name)
+        if seeded and exists(partials_name):
+            lake_now = lake_now.where(F.col(BUCKET).isin(touched_buckets))
+            replace_partitions(mart_partials(lake_now, [BUCKET]), partials_name, BUCKET, owned=touched_buckets)
+        else:
+            replace_partitions(mart_partials(lake_now, [BUCKET]), partials_name, BUCKET)
+        marts, shared = marts_from_partials(read_published(spark, partials_name))
+        _publish(marts, shared, {m: _qualified(database, t) for m, t in MART_TABLES.items()})
 
         record = outcomes.withColumn("run_id", F.lit(run_id))
         if handled is not None:

@@ -97,16 +97,19 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
 
 
 
-def replace_partitions(df: DataFrame, table: str, partition_col: str, attempts: int = 3) -> int:
+def replace_partitions(df: DataFrame, table: str, partition_col: str, attempts: int = 3,
+                       owned: list | None = None) -> int:
     """Replace only the partitions of ``table`` that ``df`` holds rows for; returns rows written.
 
     ``df`` is written, partitioned by ``partition_col``, into a fresh version
     folder and audited like :func:`replace_table`; then each written partition
     of the catalog table is pointed at its new folder (or added). Partitions
     ``df`` has no rows for keep their current data, so an update touching a
-    few partitions rewrites only those. Each partition switches atomically;
-    a stop between switches leaves some partitions new and some old, which a
-    rerun of an idempotent update converges.
+    few partitions rewrites only those. ``owned`` lists partition values the
+    update is responsible for: those it writes no rows for are dropped from the
+    table (their files stay). Each partition switches atomically; a stop
+    between switches leaves some partitions new and some old, which a rerun of
+    an idempotent update converges.
     """
     spark = df.sparkSession
     root = table_root(spark, table)
@@ -123,9 +126,13 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, attempts:
             last_error = error
             log.warning("writing %s failed (attempt %d of %d): %s", table, attempt, attempts, error)
             continue
+        written = spark.read.parquet(location).select(partition_col).distinct().collect() if rows else []
+        if owned and spark.catalog.tableExists(table):
+            emptied = set(owned) - {r[0] for r in written}
+            for value in sorted(emptied):
+                spark.sql(f"ALTER TABLE {quoted} DROP IF EXISTS PARTITION (`{partition_col}`={value!r})")
         if rows == 0:
             return 0
-        written = spark.read.parquet(location).select(partition_col).distinct().collect()
         if not spark.catalog.tableExists(table):
             # The partition column is inferred from the folder layout of the version.
             spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")

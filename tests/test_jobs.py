@@ -119,12 +119,13 @@ def test_incremental_run_rewrites_only_touched_buckets(spark, small_dir):
     lines = read_extract_lines(spark, small_dir)
     jobs.incremental_refresh(spark, obs, lines, "inc_buckets")
 
-    def folders():
-        lake = spark.table("inc_buckets.lake_observations")
-        rows = lake.select("key_bucket", F.regexp_extract(F.input_file_name(), r"/(v[^/]+)/", 1).alias("v"))
+    def folders(table="inc_buckets.lake_observations"):
+        rows = spark.table(table).select(
+            "key_bucket", F.regexp_extract(F.input_file_name(), r"/(v[^/]+)/", 1).alias("v"))
         return {r[0]: r[1] for r in rows.distinct().collect()}
 
     before = folders()
+    partials_before = folders("inc_buckets.mart_partials")
     # A made-up three-line revision extract, copied from an accepted extract under a new id.
     rejected = {r[0] for r in rejected_extract_ids(mark_failures(lines)).collect()}
     source = min(r[0] for r in lines.select("extract_id").distinct().collect() if r[0] not in rejected)
@@ -140,3 +141,6 @@ def test_incremental_run_rewrites_only_touched_buckets(spark, small_dir):
     assert set(after) == set(before)
     changed = {b for b in after if after[b] != before[b]}
     assert changed == touched
+    partials_after = folders("inc_buckets.mart_partials")
+    assert {b for b in partials_after if partials_after[b] != partials_before.get(b)} <= touched
+    assert set(partials_before) - touched <= set(partials_after)
