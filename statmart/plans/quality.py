@@ -22,13 +22,19 @@ def dedupe_observations(obs: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(obs: DataFrame) -> DataFrame:
-    """Series periods reported with two or more different present values."""
-    value = present_value("OBS_VALUE")
-    agg = obs.groupBy("KEY", "TIME_PERIOD").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(value).alias("n_values"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
+    """Series periods reported with two or more different present values.
+
+    Rows are first counted per (KEY, TIME_PERIOD, value), which collapses
+    repeats on the map side, then summarised per series period; two plain
+    hash aggregations instead of a distinct aggregate.
+    """
+    per_value = obs.groupBy("KEY", "TIME_PERIOD", present_value("OBS_VALUE").alias("v")).agg(
+        F.count(F.lit(1)).alias("n"))
+    agg = per_value.groupBy("KEY", "TIME_PERIOD").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("v").alias("n_values"),
+        F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
     )
     return agg.where(F.col("n_values") >= 2)
 
