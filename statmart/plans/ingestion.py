@@ -157,8 +157,9 @@ def mart_revision_diff(lake: DataFrame, lines: DataFrame, tolerance: float = 1e-
 
 def extract_reconciliation(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Fetch manifest against landed lines: declared and landed counts, replays, status."""
-    landed = lines.groupBy("extract_id").agg(
-        F.count_distinct("line_no").alias("landed_lines"), F.count(F.lit(1)).alias("landing_rows"))
+    per_line = lines.groupBy("extract_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    landed = per_line.groupBy("extract_id").agg(
+        F.count(F.lit(1)).alias("landed_lines"), F.sum("copies").alias("landing_rows"))
     m = manifest.select("extract_id", "http_status", "declared_rows", F.lit(True).alias("in_manifest"))
     joined = m.join(landed, "extract_id", "full")
     landed_lines = F.coalesce(F.col("landed_lines"), F.lit(0).cast("bigint"))
@@ -183,8 +184,9 @@ def late_arrival_report(lines: DataFrame, allowed_lateness_hours: int = 24) -> D
     Lines are first reduced to one row per extract; the running maximum over
     extracts then runs in parallel ranges (see ``max_of_earlier``).
     """
-    extracts = lines.groupBy("extract_id").agg(
-        F.min("fetched_at").alias("fetched_at"), F.count_distinct("line_no").alias("n_lines"))
+    per_line = lines.groupBy("extract_id", "line_no").agg(F.min("fetched_at").alias("fetched_at"))
+    extracts = per_line.groupBy("extract_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("n_lines"))
     with_max = max_of_earlier(extracts, "extract_id", "fetched_at", "earlier_max")
     with_mark = with_max.withColumn(
         "watermark", F.col("earlier_max") - F.expr(f"INTERVAL {allowed_lateness_hours} HOURS"))
