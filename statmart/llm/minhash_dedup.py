@@ -9,8 +9,10 @@ similar documents into common buckets, and links are confirmed on the full
 sets.
 
 Documents with equal sets form a class and only one of them is compared. In a
-bucket, all are first compared with its smallest document; only documents
-that this leaves in different components are then compared with each other.
+bucket, all are first compared with its smallest document, the pivot. Only
+documents that this leaves in different components are then compared with each
+other, by how their sets differ from the pivot's, which gives the exact size of
+their intersection.
 """
 
 from __future__ import annotations
@@ -110,16 +112,23 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "shingles"])
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough; only the texts of such pairs are read again."""
-    pairs = stage(pairs, "pairs")
-    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the full sets of each staged pair (pivot, id); only the texts of such pairs are read again.
+
+    Adds the sizes of both sets and what the document's set has more
+    (``added``) and less (``removed``) than the pivot's.
+    """
+    ids = stage(pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct(), "pair-ids")
     sets = stage(join_counted(texts, ids, ["id"], "left_semi").mapInArrow(full_sets, "id long, shingles array<long>")
                  .dropDuplicates(["id"]), "shingle-sets")
-    both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))))
-    union = F.size("set_a") + F.size("set_b") - F.col("common")
-    return stage(both.where(100 * F.col("common") >= percent * union).select("a", "b"), "confirmed")
+    both = pairs.join(sets.toDF("pivot", "pivot_set"), "pivot").join(sets.toDF("id", "set"), "id")
+    return stage(both.select("pivot", "id", F.size("pivot_set").alias("pivot_n"), F.size("set").alias("n"),
+                             F.array_except("set", "pivot_set").alias("added"),
+                             F.array_except("pivot_set", "set").alias("removed")), "compared")
+
+
+def similar(common: Column, n: Column, m: Column, percent: int) -> Column:
+    return 100 * common >= percent * (n + m - common)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
@@ -135,29 +144,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
                                                 "bands array<long>"), "signatures")
     same_set = ["n_shingles", "digest", "digest_2"]
     usable = signed.where("id is not null and n_shingles > 0")
-    classes = usable.groupBy(*same_set).agg(F.min("id").alias("first"))
+    # Staged, so that Spark can split the join's largest groups of copies among tasks.
+    classes = stage(usable.groupBy(*same_set).agg(F.min("id").alias("first")), "classes")
     members = stage(usable.join(classes, same_set).select(
-        "id", "first", F.col("n_shingles").alias("n"), F.when(F.col("id") == F.col("first"), F.col("bands"))
+        "id", "first", F.when(F.col("id") == F.col("first"), F.col("bands"))
         .alias("bands")), "members")
-    buckets = members.where("bands is not null").select(F.col("id").alias("b"), "n", F.explode("bands").alias("band"))
+    buckets = members.where("bands is not null").select("id", F.explode("bands").alias("band"))
 
-    def fits(n: Column, m: Column) -> Column:
-        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+    lowest = (buckets.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("high"))
+              .where("pivot < high").select("band", "pivot"))
+    stars = compared(stage(buckets.join(lowest, "band").where("pivot < id").select("pivot", "id").distinct(), "stars"),
+                     texts)
+    links = stars.where(similar(F.col("n") - F.size("added"), F.col("n"), F.col("pivot_n"), percent)).select(
+        F.col("pivot").alias("a"), F.col("id").alias("b"))
 
-    lowest = (buckets.groupBy("band").agg(F.min(F.struct("b", "n")).alias("low"), F.max("b").alias("high"))
-              .where("low.b < high").select("band", F.col("low.b").alias("a"), F.col("low.n").alias("n_a")))
-    stars = buckets.join(lowest, "band").where((F.col("a") < F.col("b")) & fits(F.col("n_a"), F.col("n")))
-    stars = stage(stars.select("a", "b").distinct(), "stars")
-    links = confirmed(stars, texts, percent)
+    # Documents that share a bucket but not a component are compared by their differences from its pivot.
     parts = connected_components(links)
-
-    # Buckets that still hold several components: all their pairs across components are compared.
-    placed = buckets.join(parts.toDF("b", "part"), "b", "left").withColumn("part", F.coalesce("part", "b"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = stage(placed.join(mixed.select("band"), "band"), "mixed-buckets")
-    across = placed.join(placed.toDF("band", "a", "n_a", "part_a"), "band").where(
-        (F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part")) & fits(F.col("n_a"), F.col("n")))
-    more = confirmed(across.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), texts, percent)
+    placed = stars.join(parts.toDF("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    several = placed.groupBy("pivot").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    placed = stage(placed.join(several.select("pivot"), "pivot")
+                   .select("pivot", "pivot_n", "id", "part", "n", "added", "removed"), "several-parts")
+    others = placed.drop("pivot_n").toDF("pivot", "id_2", "part_2", "n_2", "added_2", "removed_2")
+    common = (F.col("pivot_n") - F.size("removed") - F.size("removed_2")
+              + F.size(F.array_intersect("removed", "removed_2")) + F.size(F.array_intersect("added", "added_2")))
+    size_fits = 100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")
+    more = placed.join(others, (placed["pivot"] == others["pivot"]) & (F.col("id") < F.col("id_2"))
+                       & (F.col("part") != F.col("part_2")) & size_fits
+                       & similar(common, F.col("n"), F.col("n_2"), percent)).select("id", "id_2")
 
     every = links.union(more).union(members.select(F.col("first").alias("a"), F.col("id").alias("b")))
     return signed.select("id", "n_shingles").join(connected_components(every).toDF("id", "component_id"), "id", "left") \

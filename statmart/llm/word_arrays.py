@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken in groups of about this many bytes; a longer text is a group of its own.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 #: Bytes hashed at once; bounds the temporary arrays also for very long texts.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
