@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_and_decode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, token_ids and the text decoded from them, by the rank file in the folder TOKENIZER_DIR."""
     ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
-    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks_path), ranks_path)
+    return byte_bpe.encode_texts(docs, ranks_path, decode=True)
 
 
 STAGES = [

@@ -30,7 +30,8 @@ from statmart.llm.text_pieces import PieceEncoder, encoded
 #: How a text is split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_STEPS = 1_000_000
+#: Steps and encoded pieces that a worker keeps, together about 200 MB.
+KEPT_STEPS, KEPT_PIECES = 200_000, 300_000
 #: Above all ranks.
 NEVER = 1 << 60
 #: Tokens decoded at once.
@@ -46,7 +47,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.follows = lru_cache(1 << 18)(self._follows)
+        self.follows = lru_cache(1 << 16)(self._follows)
         self.first_pieces = lru_cache(None)(lambda token: self.edges(token, 0))
         self.last_pieces = lru_cache(None)(lambda token: self.edges(token, -1))
         self.forget()
@@ -146,7 +147,7 @@ class Encoder(PieceEncoder):
         def encode(texts: list[str]) -> list[bytes]:
             return [np.array([i for part in splits(text) for i in transducer.encode(part.encode())],
                              np.int32).tobytes() for text in texts]
-        super().__init__(encode)
+        super().__init__(encode, KEPT_PIECES)
 
 
 def decode_stream(ids: Iterable[list[int]], tokens: dict[int, bytes]) -> Iterator[str]:
@@ -174,35 +175,45 @@ def rank_lines(spark: SparkSession, ranks_path: str):
         return spark.sparkContext.broadcast(tuple(lines))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, token_ids) of every row; a null text is an empty one, without ids."""
+def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """(key, token_ids) of every row; a null text is an empty one, without ids.
+
+    With ``decode``, also ``decoded``: the text decoded from the ids in the same pass.
+    """
     lines = rank_lines(docs.sparkSession, ranks_path)
+    rows = docs.select(key, text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(lines.value)
+        encoder, tokens = encoder_of(lines.value), tokens_of(lines.value) if decode else None
         for batch in batches:
             for first, last, ids in encoded(batch, 1, encoder):
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
-                    names)
+                columns = {key: batch.column(0).slice(first, last - first),
+                           "token_ids": pa.ListArray.from_arrays(ends, np.concatenate(ids))}
+                if decode:
+                    columns["decoded"] = pa.array([decode_text(x, tokens) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    rows = docs.select(key, text)
-    names = [key, "token_ids"]
-    return rows.mapInArrow(encode, f"`{key}` {rows.schema[0].dataType.simpleString()}, token_ids array<int>")
+    schema = f"`{key}` {rows.schema[0].dataType.simpleString()}, token_ids array<int>"
+    return rows.mapInArrow(encode, schema + ", decoded string" * decode)
 
 
-def decode_ids(encoded_docs: DataFrame, ranks_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """Add the text of the ids; null ids give an empty text, bytes that are no UTF-8 the replacement character."""
-    lines = rank_lines(encoded_docs.sparkSession, ranks_path)
+def decode_text(ids: np.ndarray, tokens: dict[int, bytes]) -> str:
+    return "".join(decode_stream((ids[i:i + DECODED_TOKENS].tolist() for i in range(0, len(ids), DECODED_TOKENS)),
+                                 tokens))
+
+
+def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
+    """Add the text of stored ids; null ids give an empty text, bytes that are no UTF-8 the replacement character."""
+    lines = rank_lines(docs.sparkSession, ranks_path)
 
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
         tokens = tokens_of(lines.value)
-        return column.map(lambda x: "" if x is None else "".join(decode_stream(
-            (x[i:i + DECODED_TOKENS].tolist() for i in range(0, len(x), DECODED_TOKENS)), tokens)))
+        return column.map(lambda x: "" if x is None else decode_text(x, tokens))
 
-    return encoded_docs.withColumn(out, decode(ids))
+    return docs.withColumn(out, decode(ids))
 
 
 def run_byte_bpe(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -212,8 +223,7 @@ def run_byte_bpe(spark: SparkSession, tables_dir: str, ranks_path: str | None =
     decoded text. The rank file defaults to the one in the folder TOKENIZER_DIR.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    ids = encode_texts(read_table(spark, tables_dir, "documents"), ranks_path)
-    return decode_ids(ids, ranks_path).select(
+    return encode_texts(read_table(spark, tables_dir, "documents"), ranks_path, decode=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -15,8 +15,6 @@ import pyarrow as pa
 
 from statmart.llm.word_arrays import text_groups
 
-#: Encoded pieces kept at once; beyond that all are forgotten.
-KEPT_PIECES = 400_000
 _ODD_SPACE = re.compile(r" (?=\s|$|[\x1c-\x1f\x85])")
 
 
@@ -35,16 +33,19 @@ def pieces(text: str) -> list[str]:
 
 
 class PieceEncoder:
-    """Ids of texts, by a function that encodes a list of strings to their ids as 32-bit bytes."""
+    """Ids of texts, by a function that encodes a list of strings to their ids as 32-bit bytes.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.known = encode, {}
+    At most ``kept`` encoded pieces are remembered; beyond that all are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], kept: int):
+        self.encode, self.kept, self.known = encode, kept, {}
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         cut = [pieces(text) for text in texts]
         starts = self.encode([parts[0] for parts in cut])
         new = set().union(*(parts[1:] for parts in cut)).difference(self.known)
-        if len(self.known) + len(new) > KEPT_PIECES:
+        if len(self.known) + len(new) > self.kept:
             self.known, new = {}, set().union(*(parts[1:] for parts in cut))
         new = list(new)
         self.known.update(zip(new, self.encode([" " + piece for piece in new])))

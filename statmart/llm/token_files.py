@@ -25,6 +25,8 @@ from statmart.llm.text_pieces import PieceEncoder, encoded
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+#: Encoded pieces that a worker keeps, about 200 MB; merging a new one takes far longer than finding it.
+KEPT_PIECES = 1_000_000
 #: Selector k packs COUNTS[k] ids of WIDTHS[k] bits; the last one is the escape for a single wide value.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -35,9 +37,10 @@ def pack(values: np.ndarray) -> np.ndarray:
     """64-bit words of values below 2**60. Each word takes as many of the next values as fit."""
     n, selector = len(values), np.full(len(values), len(COUNTS) - 1, np.uint8)
     values = values.astype(np.uint64)
+    narrow = values.astype(np.uint32) if n and values.max() < 2**32 else values
     for k in range(len(COUNTS) - 2, -1, -1):
         wide = np.zeros(n + COUNTS[k] + 1, np.int32)  # missing values after the last one count as zeros
-        np.cumsum(values >> np.uint64(WIDTHS[k]) != 0, out=wide[1:n + 1])
+        np.cumsum(narrow >= 1 << int(WIDTHS[k]) if k > 1 else narrow != 0, out=wide[1:n + 1])
         wide[n + 1:] = wide[n]
         fits = wide[COUNTS[k]:COUNTS[k] + n] == wide[:n]
         if not fits.any():
@@ -80,7 +83,7 @@ def encoder_of(tokenizer: str) -> PieceEncoder:
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, np.int32).tobytes() for x in model.encode_batch_fast(texts, add_special_tokens=False)]
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, KEPT_PIECES)
 
 
 def block_writer(tokenizer) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

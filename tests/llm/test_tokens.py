@@ -64,6 +64,13 @@ def test_decoding_waits_for_cut_characters():
     assert "".join(byte_bpe.decode_stream([[0xF0, 0x9F], [0x41]], tokens)) == "�A"
 
 
+def test_stored_ids_are_decoded(spark):
+    path = os.path.join(FOLDER, byte_bpe.RANKS_FILE)
+    docs = spark.createDataFrame([(1, "naïve 漢字 text"), (2, None)], "doc_id long, text string")
+    ids = byte_bpe.encode_texts(docs, path)
+    assert {r.doc_id: r.decoded for r in byte_bpe.decode_ids(ids, path).collect()} == {1: "naïve 漢字 text", 2: ""}
+
+
 def test_token_files_match_the_library(spark, folder_of, docs):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, token_files.TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
