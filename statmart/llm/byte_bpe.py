@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from statmart.llm.shared import read_table
 from statmart.llm.text_pieces import PieceEncoder, encoded
+from statmart.llm.worker_cache import keep
 
 #: How a text is split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Steps and encoded pieces that a worker keeps, together about 200 MB.
-KEPT_STEPS, KEPT_PIECES = 200_000, 300_000
+#: Steps and encoded pieces that a worker keeps, together some 300 MB.
+KEPT_STEPS, KEPT_PIECES = 600_000, 400_000
 #: Above all ranks.
 NEVER = 1 << 60
 #: Tokens decoded at once.
@@ -47,7 +48,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.follows = lru_cache(1 << 16)(self._follows)
+        self.follows = lru_cache(1 << 18)(self._follows)
         self.first_pieces = lru_cache(None)(lambda token: self.edges(token, 0))
         self.last_pieces = lru_cache(None)(lambda token: self.edges(token, -1))
         self.forget()
@@ -158,10 +159,9 @@ def decode_stream(ids: Iterable[list[int]], tokens: dict[int, bytes]) -> Iterato
     yield utf8.decode(b"", final=True)
 
 
-@lru_cache(2)
 def encoder_of(lines: tuple[str, ...]) -> Encoder:
-    """One encoder for each rank file; a worker keeps it between tasks."""
-    return Encoder(parse_ranks(lines))
+    """The encoder for a rank file, which a worker keeps between tasks."""
+    return keep(("ranks", hash(lines)), lambda: Encoder(parse_ranks(lines)))
 
 
 @lru_cache(2)

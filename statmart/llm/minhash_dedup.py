@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.llm import worker_cache
 from statmart.llm.components import connected_components
 from statmart.llm.shared import free_name, join_counted, read_table, stage
 from statmart.llm.word_arrays import Words, join_hashes, mix, text_groups, windows_of, words_of
@@ -89,6 +90,7 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, n_shingles, digest of the set in two halves, bucket keys)."""
+    worker_cache.drop()
     for batch in batches:
         for group in text_groups(batch.column(1)):
             shingles, counts = shingle_sets(words_of(group, lower=True))
@@ -104,6 +106,7 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, distinct shingles)."""
+    worker_cache.drop()
     for batch in batches:
         for group in text_groups(batch.column(1)):
             shingles, counts = shingle_sets(words_of(group, lower=True))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.llm import worker_cache
 from statmart.llm.char_model import CharModel, fit, grams_of
 from statmart.llm.shared import free_name, join_counted, read_table, stage
 from statmart.llm.word_arrays import IS_SPACE, TextGroup, hash_spans, mix, text_groups, windows_of, words_of
@@ -75,6 +76,7 @@ def text_counts(group: TextGroup) -> list[np.ndarray]:
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts to (gram, n): the partition's n-grams, each once."""
+    worker_cache.drop()
     keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     for batch in batches:
         for group in text_groups(batch.column(0)):
@@ -95,6 +97,7 @@ def train_model(docs: DataFrame, text: str) -> CharModel:
 def scorer(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(text, other columns) to (other columns, counts, n_bytes, score)."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_cache.drop()
         for batch in batches:
             for group in text_groups(batch.column(0)):
                 logs = np.r_[0.0, np.cumsum(np.log(model.value.probability(grams_of(group))))]

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from statmart.llm.shared import new_folder, read_table
 from statmart.llm.text_pieces import PieceEncoder, encoded
+from statmart.llm.worker_cache import keep
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -72,9 +72,12 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
-@lru_cache(2)
 def encoder_of(tokenizer: str) -> PieceEncoder:
-    """One encoder for each tokenizer, given as JSON; a worker keeps it between tasks."""
+    """The encoder for a tokenizer, given as JSON, which a worker keeps between tasks."""
+    return keep(("tokenizer", hash(tokenizer)), lambda: new_encoder(tokenizer))
+
+
+def new_encoder(tokenizer: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
