@@ -19,7 +19,7 @@ def max_of_earlier(df: DataFrame, order_col: str, value_col: str, out_col: str,
     """
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001)))
-    splits = [float("-inf")] + cuts + [float("inf")]
+    splits = [float("-inf")] + (cuts or [0.0]) + [float("inf")]
     staged = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket").transform(
         df.withColumn("_order", F.col(order_col).cast("double")))
     per_bucket = staged.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))

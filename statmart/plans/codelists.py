@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.plans.marts import top_countries
-from statmart.schema import CODED_COLUMNS, CODELIST_TABLE
+from statmart.schema import CODED_COLUMNS, CODELIST_TABLE, REJECTED_DOCUMENTS_TABLE
 from statmart.sinks.tables import replace_table
 from statmart.sources.codelists import document_lists, flatten_entries, parse_codelist_docs
 from statmart.sources.lake import read_observations, read_table
@@ -28,15 +28,13 @@ def codelist_entries(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return flatten_entries(parse_codelist_docs(docs), extra)
 
 
-def report_rejected_documents(docs: DataFrame, limit: int = 200) -> list[int]:
-    """Log and return the ids of rejected documents (at most ``limit`` of them)."""
-    parsed = parse_codelist_docs(docs)
-    rejected = parsed.where(~(F.col("well_formed") & F.col("complete"))).select(
-        "doc_id", "well_formed").orderBy("doc_id").limit(limit).collect()
-    for row in rejected:
-        reason = "an entry lacks code or description" if row["well_formed"] else "not an object of entry lists"
-        log.warning("rejected code-list document %s: %s", row["doc_id"], reason)
-    return [r["doc_id"] for r in rejected]
+def report_rejected_documents(docs: DataFrame, table: str = REJECTED_DOCUMENTS_TABLE) -> int:
+    """Write the id of every rejected document with the reason to ``table`` and log how many there are."""
+    reason = F.when(F.col("well_formed"), "an entry lacks code or description").otherwise("not an object of entry lists")
+    rejected = parse_codelist_docs(docs).where(~(F.col("well_formed") & F.col("complete")))
+    rows = replace_table(rejected.select("doc_id", reason.alias("reason")), table)
+    log.warning("%d code-list documents rejected; see table %s", rows, table)
+    return rows
 
 
 def load_codelists(docs: DataFrame, table: str = CODELIST_TABLE) -> int:

@@ -24,7 +24,7 @@ from statmart.operators.typing import (
     type_lines,
 )
 from statmart.plans.marts import EU_TREND_KEYS, eu_trend
-from statmart.schema import EXTRACT_TEXT_COLUMNS, LAKE_TABLE, OBSERVATION_NAMES, QUARANTINE_TABLE
+from statmart.schema import EXTRACT_TEXT_COLUMNS, LAKE_TABLE, OBSERVATION_NAMES, QUARANTINE_TABLE, REJECTION_TABLE
 from statmart.sinks.tables import replace_table
 from statmart.sources.lake import read_extract_lines, read_observations, read_table
 
@@ -68,18 +68,14 @@ def ingest_observations(lines: DataFrame) -> DataFrame:
     return accepted_typed_lines(lines).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
 
 
-def report_rejections(lines: DataFrame, limit: int = 200) -> list[tuple[int, str, int]]:
-    """Log rejected extracts with their failing columns; returns (extract_id, column, bad_cells).
+def report_rejections(lines: DataFrame, table: str = REJECTION_TABLE) -> int:
+    """Write every rejected extract with each failing column to ``table`` and log how many there are.
 
-    Only the per-(extract, column) summary comes to the driver, capped at
-    ``limit`` entries for the log; the quarantine table keeps every line. The
-    report reads only the ids and the eleven typed columns of the lines.
+    The report reads only the ids and the eleven typed columns of the lines.
     """
-    report = cast_failure_report(lines).orderBy("extract_id", "column_name").limit(limit).collect()
-    for row in report:
-        log.warning("rejected extract %s: %d cells in %s fail the declared type (e.g. %r)",
-                    row["extract_id"], row["bad_cells"], row["column_name"], row["example"])
-    return [(r["extract_id"], r["column_name"], r["bad_cells"]) for r in report]
+    rows = replace_table(cast_failure_report(lines), table)
+    log.warning("%d columns of rejected extracts fail their declared type; see table %s", rows, table)
+    return rows
 
 
 def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.operators.aggregate import share_of_total, total_by
+from statmart.schema import MART_TABLES
+from statmart.sinks.tables import read_published, replace_table
 from statmart.sources.lake import read_observations
 
 EU_TREND_KEYS = ["TIME_PERIOD", "TYP_TRNSCTN", "UNIT_MEASURE"]
@@ -64,20 +66,26 @@ def top_countries(obs: DataFrame, unit: str = "PN") -> DataFrame:
     return total_by(rows, ["REF_AREA"]).orderBy(F.col("total_value").desc(), F.col("REF_AREA").asc_nulls_first())
 
 
+def publish(mart: DataFrame, table: str) -> DataFrame:
+    """Replace the mart's table, log its rows and return the table as published."""
+    replace_table(mart, table)
+    return read_published(mart.sparkSession, table)
+
+
 def run_eu_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return eu_trend(read_observations(spark, tables_dir))
+    return publish(eu_trend(read_observations(spark, tables_dir)), MART_TABLES["eu_trend"])
 
 
 def run_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_map(read_observations(spark, tables_dir))
+    return publish(country_map(read_observations(spark, tables_dir)), MART_TABLES["country_map"])
 
 
 def run_online_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return online_shift(read_observations(spark, tables_dir))
+    return publish(online_shift(read_observations(spark, tables_dir)), MART_TABLES["online_shift"])
 
 
 def run_system_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_dominance(read_observations(spark, tables_dir))
+    return publish(system_dominance(read_observations(spark, tables_dir)), MART_TABLES["system_dominance"])
 
 
 def run_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,6 +102,8 @@ MART_TABLES: dict[str, str] = {
 LAKE_TABLE = "lake_observations"
 CODELIST_TABLE = "code_lists"
 QUARANTINE_TABLE = "quarantined_lines"
+REJECTION_TABLE = "rejected_extracts"
+REJECTED_DOCUMENTS_TABLE = "rejected_codelist_docs"
 
 # Initiation channels that get their own column in the channel share pivot.
 PIVOT_CHANNELS: list[str] = ["WEB", "POS", "ATM", "MOB", "PAP", "ELE", "Z"]

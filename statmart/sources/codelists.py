@@ -17,9 +17,18 @@ ENTRY_KEYS = ("code", "description")
 
 
 def parsed_document(body: str | Column = "body") -> Column:
-    """The document as a map of lists of entry maps; null when it is not valid JSON of that shape."""
+    """The document as a map of lists of entry maps; null when it is not one valid JSON document of that shape.
+
+    Of a repeated top-level name the last list counts.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, DOCUMENT_SCHEMA)
+    # Inside brackets, anything after the object makes the array invalid or longer than one.
+    one = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{DOCUMENT_SCHEMA}>", {"allowSingleQuotes": "false"})
+    document = F.when(F.size(one) == 1, one[0])
+    names = F.array_distinct(F.map_keys(document))
+    lists = F.transform(names, lambda name: F.element_at(
+        F.filter(F.map_entries(document), lambda entry: entry["key"] == name), -1)["value"])
+    return F.map_from_arrays(names, lists)
 
 
 def well_formed(parsed: Column, body: Column) -> Column:

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from statmart.schema import EXTRACT_TEXT_COLUMNS
 
-# Positional columns read per record: the expected columns plus room for undeclared extras.
-_SPARE_FIELDS = 16
-
 
 def extract_id_from_path(path: Column) -> Column:
     """The extract id named by a file's last path segment, ``<extract_id>.csv``."""
@@ -35,13 +32,16 @@ def read_csv_extracts(spark: SparkSession, paths: str | list[str], columns: list
     empty field reads as null; every other field comes back exactly as written.
     A column missing from a file's header is null for that file.
     """
-    width = len(columns) + _SPARE_FIELDS
+    # No record has more fields than the line with the most commas in its file has.
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    lines = spark.read.options(lineSep=line_separator).text(paths)
+    width = max(len(columns), (lines.agg(F.max(commas)).first()[0] or 0) + 1)
     positional = [f"_c{i}" for i in range(width)]
     schema = ", ".join(f"{c} string" for c in positional)
     raw = (
         spark.read.schema(schema)
         .options(header=False, multiLine=True, quote='"', escape='"', lineSep=line_separator,
-                 encoding=encoding, mode="PERMISSIVE")
+                 encoding=encoding, mode="PERMISSIVE", maxColumns=width + 1)
         .csv(paths)
     )
     records = raw.select(

@@ -24,7 +24,7 @@ def read_schemas(text: str) -> list[str]:
 
 
 def test_mart_reads_four_columns_with_pushed_filter(spark, small_dir):
-    text = plan_text(marts.run_eu_trend(spark, small_dir))
+    text = plan_text(marts.eu_trend(read_observations(spark, small_dir)))
     schemas = read_schemas(text)
     assert len(schemas) == 1
     columns = {c.split(":")[0] for c in schemas[0].split(",")}
@@ -39,7 +39,7 @@ def test_unit_filter_reaches_scan(spark, small_dir):
 
 
 def test_share_mart_has_no_join(spark, small_dir):
-    text = plan_text(marts.run_online_shift(spark, small_dir))
+    text = plan_text(marts.online_shift(read_observations(spark, small_dir)))
     assert "Join" not in text and "Window" in text
     assert len(read_schemas(text)) == 1
 
