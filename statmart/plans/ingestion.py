@@ -25,7 +25,7 @@ from statmart.operators.typing import (
 )
 from statmart.plans.marts import EU_TREND_KEYS, eu_trend
 from statmart.schema import EXTRACT_TEXT_COLUMNS, LAKE_TABLE, OBSERVATION_NAMES, QUARANTINE_TABLE, REJECTION_TABLE
-from statmart.sinks.tables import replace_table
+from statmart.sinks.tables import read_published, replace_table
 from statmart.sources.lake import read_extract_lines, read_observations, read_table
 
 log = logging.getLogger("statmart.ingestion")
@@ -218,7 +218,10 @@ def run_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_observations(read_observations(spark, tables_dir), read_extract_lines(spark, tables_dir))
+    """Replace the lake table with the observations after merging the landed revisions; return it."""
+    merged = upsert_observations(read_observations(spark, tables_dir), read_extract_lines(spark, tables_dir))
+    replace_table(merged, LAKE_TABLE)
+    return read_published(spark, LAKE_TABLE)
 
 
 def run_mart_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from statmart.plans.codelists import load_codelists, read_codelist_docs
 from statmart.plans.ingestion import load_lake
 from statmart.schema import CODELIST_TABLE, LAKE_TABLE, MART_TABLES, OBSERVATION_NAMES
 from statmart.session import input_tag
-from statmart.sinks.tables import read_published, replace_partitions, replace_table
+from statmart.sinks.tables import is_published, read_published, replace_partitions, replace_table
 from statmart.sources.lake import read_extract_lines, read_observations
 
 log = logging.getLogger("statmart.jobs")
@@ -178,8 +178,7 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
     partials_name = _qualified(database, PARTIALS_TABLE)
     run_id = uuid.uuid4().hex
 
-    exists = spark.catalog.tableExists
-    handled = read_published(spark, handled_name) if exists(handled_name) else None
+    handled = read_published(spark, handled_name) if is_published(spark, handled_name) else None
     new_ids = lines.select("extract_id").distinct()
     if handled is not None:
         new_ids = new_ids.join(handled.select("extract_id"), "extract_id", "left_anti")
@@ -195,7 +194,7 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
         if outcomes.isEmpty():
             return outcomes.select("extract_id", "outcome", "lines")
         bucket = key_bucket(buckets)
-        seeded = exists(lake_name)
+        seeded = is_published(spark, lake_name)
         loaded = outcomes.where(F.col("outcome") == "loaded").select("extract_id")
         accepted = typed.join(loaded, "extract_id", "left_semi").where(
             F.col("TIME_PERIOD").isNotNull()).withColumn(BUCKET, bucket)
@@ -204,7 +203,7 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
             in_touched = F.col(BUCKET).isin(touched_buckets)
             keep = OBSERVATION_NAMES + REVISION_ORDER + [BUCKET]
             candidates = accepted.select(*keep)
-            if exists(latest_name):
+            if is_published(spark, latest_name):
                 candidates = read_published(spark, latest_name).where(in_touched).unionByName(candidates)
             replace_partitions(latest_per_pair(candidates, keep), latest_name, BUCKET)
 
@@ -221,9 +220,10 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
 
         # Mart partial sums are kept per key bucket; only touched buckets are summed again.
         lake_now = read_published(spark, lake_name)
-        if seeded and exists(partials_name):
-            lake_now = lake_now.where(F.col(BUCKET).isin(touched_buckets))
-            replace_partitions(mart_partials(lake_now, [BUCKET]), partials_name, BUCKET, owned=touched_buckets)
+        if seeded and is_published(spark, partials_name):
+            if touched_buckets:
+                lake_now = lake_now.where(F.col(BUCKET).isin(touched_buckets))
+                replace_partitions(mart_partials(lake_now, [BUCKET]), partials_name, BUCKET, owned=touched_buckets)
         else:
             replace_partitions(mart_partials(lake_now, [BUCKET]), partials_name, BUCKET)
         marts, shared = marts_from_partials(read_published(spark, partials_name))

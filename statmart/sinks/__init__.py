@@ -2,6 +2,7 @@
 
 from statmart.sinks.tables import (
     WriteVerificationError,
+    is_published,
     read_published,
     replace_partitions,
     replace_table,
@@ -11,6 +12,7 @@ from statmart.sinks.tables import (
 
 __all__ = [
     "WriteVerificationError",
+    "is_published",
     "read_published",
     "replace_partitions",
     "replace_table",

@@ -7,9 +7,14 @@ A table is replaced in three steps:
    ``DataFrame.observe`` while writing;
 2. **audit** by reading the folder back and comparing its row count with the
    observed count;
-3. **publish** by pointing the catalog table at the new folder, a metadata-only
-   change, so readers see either the old or the new version, never a partial
-   one.
+3. **publish** by adding one small pointer file that names the current folder
+   (or, for a partitioned table, the folder of every partition), then pointing
+   the catalog table at it. Readers see either the old or the new version,
+   never a partial one.
+
+The pointer files live beside the data, so a table outlasts the session that
+published it: :func:`read_published` and :func:`is_published` enter it in the
+catalog of any session that shares the storage. A table has one writer at a time.
 
 A failed or short write leaves the published table untouched; a new attempt
 writes a new folder. After the last failed attempt the error is raised.
@@ -23,13 +28,18 @@ import logging
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.session import warehouse_root
 
 log = logging.getLogger("statmart.sinks")
 
+POINTER_COLUMNS = ("version bigint, location string, columns array<struct<name: string, type: string>>, "
+                   "partition_by string, partitions map<string, string>")
+VERSION_PROPERTY = "statmart.version"
+
 
 class WriteVerificationError(RuntimeError):
     """The rows read back differ from the rows written."""
@@ -44,13 +54,86 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _publish(spark: SparkSession, table: str, location: str) -> None:
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in df.schema]
+
+
+def _pointer(spark: SparkSession, table: str) -> Row | None:
+    """The newest pointer of a table, or None when it was never published."""
+    try:
+        pointers = spark.read.schema(POINTER_COLUMNS).json(f"{table_root(spark, table)}/pointers")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return pointers.orderBy(F.desc("version")).first()
+
+
+def _enter(spark: SparkSession, table: str, pointer: Row, changed: set[str] | None = None) -> None:
+    """Make the catalog entry of ``table`` match ``pointer``.
+
+    ``changed`` names the partitions that differ from the entry; by default all are set.
+    The entry is external: replacing it never touches files.
+    """
     quoted = _quote(table)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {quoted}")
-    else:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(table.rsplit('.', 1)[0])}")
+    columns = [(c["name"], c["type"]) for c in pointer["columns"]]
+    exists = spark.catalog.tableExists(table)
+    if exists and sorted(_columns(spark.table(quoted))) != sorted(columns):
+        spark.sql(f"DROP TABLE {quoted}")
+        exists = False
+    by = pointer["partition_by"]
+    if not exists:
+        declared = ", ".join(f"`{name}` {kind}" for name, kind in columns)
+        partitioned = f"PARTITIONED BY (`{by}`)" if by else ""
+        spark.sql(f"CREATE TABLE {quoted} ({declared}) USING parquet {partitioned} LOCATION '{pointer['location']}'")
+        changed = None
+    elif not by:
+        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{pointer['location']}'")
+    if by:
+        current = pointer["partitions"] or {}
+        known = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {quoted}").collect()}
+        for value in sorted(known - set(current)):
+            spark.sql(f"ALTER TABLE {quoted} DROP IF EXISTS PARTITION (`{by}`={value})")
+        for value in sorted(set(current) & known if changed is None else changed & known):
+            spark.sql(f"ALTER TABLE {quoted} PARTITION (`{by}`={value}) SET LOCATION '{current[value]}'")
+        added = " ".join(f"PARTITION (`{by}`={value}) LOCATION '{current[value]}'"
+                         for value in sorted(set(current) - known))
+        if added:
+            spark.sql(f"ALTER TABLE {quoted} ADD {added}")
+    spark.sql(f"ALTER TABLE {quoted} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{pointer['version']}')")
+    spark.sql(f"REFRESH TABLE {quoted}")
+
+
+def _publish(df: DataFrame, table: str, location: str, partition_by: str | None = None,
+             partitions: dict[str, str] | None = None, changed: set[str] | None = None) -> None:
+    """Add the pointer that makes ``location`` current (one file, so one step), then update the catalog."""
+    spark = df.sparkSession
+    before = _pointer(spark, table)
+    version = before["version"] + 1 if before else 1
+    if before is None or not _is_entered(spark, table, before):
+        changed = None
+    pointer = spark.createDataFrame([(version, location, _columns(df), partition_by, partitions)], POINTER_COLUMNS)
+    pointer.coalesce(1).write.mode("append").json(f"{table_root(spark, table)}/pointers")
+    _enter(spark, table, pointer.first(), changed)
+
+
+def _is_entered(spark: SparkSession, table: str, pointer: Row) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    shown = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)} ('{VERSION_PROPERTY}')").first()
+    return shown["value"] == str(pointer["version"])
+
+
+def is_published(spark: SparkSession, table: str) -> bool:
+    """Whether any session published ``table``; its current version is then in this session's catalog."""
+    pointer = _pointer(spark, table)
+    if pointer is None:
+        return spark.catalog.tableExists(table)
+    if not _is_entered(spark, table, pointer):
+        _enter(spark, table, pointer)
+    return True
 
 
 def write_verified(df: DataFrame, location: str, partition_by: list[str] | None = None) -> int:
@@ -62,13 +145,13 @@ def write_verified(df: DataFrame, location: str, partition_by: list[str] | None
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
     written = int(observation.get["rows"])
-    read_back = df.sparkSession.read.parquet(location).count()
+    read_back = df.sparkSession.read.schema(df.schema).parquet(location).count()
     if read_back != written:
         raise WriteVerificationError(f"{location}: wrote {written} rows, read back {read_back}")
     return written
 
 
-def replace_table(df: DataFrame, table: str, attempts: int = 3, partition_by: list[str] | None = None) -> int:
+def replace_table(df: DataFrame, table: str, attempts: int = 3) -> int:
     """Replace catalog table ``table`` with ``df``; returns the number of rows written.
 
     Up to ``attempts`` tries, each into a fresh version folder; the catalog
@@ -80,40 +163,38 @@ def replace_table(df: DataFrame, table: str, attempts: int = 3, partition_by: li
     for attempt in range(1, attempts + 1):
         location = f"{root}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         try:
-            rows = write_verified(df, location, partition_by)
+            rows = write_verified(df, location)
         except Exception as error:  # retried below, raised after the last attempt
             last_error = error
             log.warning("writing %s failed (attempt %d of %d): %s", table, attempt, attempts, error)
             continue
-        _publish(spark, table, location)
+        _publish(df, table, location)
         log.info("replaced table %s with %d rows at %s", table, rows, location)
         return rows
     raise RuntimeError(f"giving up on table {table} after {attempts} attempts") from last_error
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
-    """Current version of a published table."""
+    """Current version of a published table, whichever session published it."""
+    is_published(spark, table)
     return spark.table(_quote(table))
 
 
-
 def replace_partitions(df: DataFrame, table: str, partition_col: str, attempts: int = 3,
                        owned: list | None = None) -> int:
     """Replace only the partitions of ``table`` that ``df`` holds rows for; returns rows written.
 
-    ``df`` is written, partitioned by ``partition_col``, into a fresh version
-    folder and audited like :func:`replace_table`; then each written partition
-    of the catalog table is pointed at its new folder (or added). Partitions
-    ``df`` has no rows for keep their current data, so an update touching a
-    few partitions rewrites only those. ``owned`` lists partition values the
-    update is responsible for: those it writes no rows for are dropped from the
-    table (their files stay). Each partition switches atomically; a stop
-    between switches leaves some partitions new and some old, which a rerun of
-    an idempotent update converges.
+    ``df`` is written, partitioned by the integer column ``partition_col``,
+    into a fresh version folder and audited like :func:`replace_table`.
+    Partitions ``df`` has no rows for keep their current data, so an update
+    touching a few partitions rewrites only those. ``owned`` lists partition
+    values the update is responsible for: those it writes no rows for are
+    dropped from the table (their files stay). All partitions switch with one
+    new pointer, so a stop leaves either all of them old or all of them new. A
+    table without any rows is published empty.
     """
     spark = df.sparkSession
     root = table_root(spark, table)
-    quoted = _quote(table)
     # Group rows by partition before writing, so each partition gets a few
     # well-sized files; adaptive execution splits a skewed partition's rows.
     grouped = df.hint("rebalance", partition_col)
@@ -126,28 +207,14 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, attempts:
             last_error = error
             log.warning("writing %s failed (attempt %d of %d): %s", table, attempt, attempts, error)
             continue
-        written = spark.read.parquet(location).select(partition_col).distinct().collect() if rows else []
-        if owned and spark.catalog.tableExists(table):
-            emptied = set(owned) - {r[0] for r in written}
-            for value in sorted(emptied):
-                spark.sql(f"ALTER TABLE {quoted} DROP IF EXISTS PARTITION (`{partition_col}`={value!r})")
-        if rows == 0:
-            return 0
-        if not spark.catalog.tableExists(table):
-            # The partition column is inferred from the folder layout of the version.
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")
-            spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
-        else:
-            existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quoted}").collect()}
-            for row in written:
-                value = row[0]
-                spec = f"{partition_col}={value}"
-                path = f"{location}/{spec}"
-                if spec in existing:
-                    spark.sql(f"ALTER TABLE {quoted} PARTITION (`{partition_col}`={value!r}) SET LOCATION '{path}'")
-                else:
-                    spark.sql(f"ALTER TABLE {quoted} ADD PARTITION (`{partition_col}`={value!r}) LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {quoted}")
+        read_back = spark.read.schema(df.schema).parquet(location)
+        written = {str(r[0]) for r in read_back.select(partition_col).distinct().collect()}
+        before = _pointer(spark, table)
+        partitions = dict(before["partitions"] or {}) if before else {}
+        for value in {str(v) for v in owned or []} - written:
+            partitions.pop(value, None)
+        partitions |= {value: f"{location}/{partition_col}={value}" for value in written}
+        _publish(df, table, location, partition_col, partitions, written)
         log.info("replaced %d partitions of %s with %d rows at %s", len(written), table, rows, location)
         return rows
     raise RuntimeError(f"giving up on table {table} after {attempts} attempts") from last_error
