@@ -81,6 +81,8 @@ def _enter(spark: SparkSession, table: str, pointer: Row, changed: set[str] | No
     columns = [(c["name"], c["type"]) for c in pointer["columns"]]
     exists = spark.catalog.tableExists(table)
     if exists and sorted(_columns(spark.table(quoted))) != sorted(columns):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"table {table} has other columns and was not published by this library")
         spark.sql(f"DROP TABLE {quoted}")
         exists = False
     by = pointer["partition_by"]

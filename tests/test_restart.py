@@ -88,6 +88,13 @@ def test_replacing_with_other_columns(spark):
         (0, "a"), (1, "a")]
 
 
+def test_table_of_another_owner_is_not_dropped(spark):
+    spark.range(3).write.saveAsTable("owned_probe")
+    with pytest.raises(ValueError, match="not published by this library"):
+        sink.replace_table(spark.range(2).withColumn("name", F.lit("a")), "owned_probe")
+    assert spark.table("owned_probe").count() == 3
+
+
 def test_run_with_only_rejected_extracts_reports_them(spark, small_dir):
     lines = read_extract_lines(spark, small_dir)
     # A made-up landing: every line carries text where a number belongs.
