@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.schema import OBSERVATION_NAMES
@@ -15,14 +15,29 @@ def latest_per_pair(lines: DataFrame, keep: list[str], keys: list[str] = PAIR,
                     order: list[str] = REVISION_ORDER) -> DataFrame:
     """Per key, the ``keep`` columns of the line that is greatest in ``order``.
 
-    ``max_by`` over a struct ordering is a hash aggregate with map-side partial
-    results, so a series with very many revisions is reduced before the shuffle.
+    ``max_by`` reduces a series with very many revisions before the shuffle. Text
+    in its result makes Spark aggregate sorted rows, not by hash.
     """
     latest = lines.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(*[F.col(c) for c in order])).alias("latest"))
     return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in keep if c not in keys])
 
 
+def part_name(buckets: int) -> str:
+    """Name of the partition column; it holds the bucket count, so tables of another count are not mixed up."""
+    return f"year_part_{buckets}"
+
+
+def year_part(buckets: int) -> Column:
+    """Partition of a (KEY, TIME_PERIOD) pair: its year (0 when the period names none) and a hash bucket of KEY.
+
+    Revisions fall mostly in recent years, so an update touches few partitions
+    however many series it holds.
+    """
+    year = F.coalesce(F.substring("TIME_PERIOD", 1, 4).try_cast("int"), F.lit(0))
+    return (year * buckets + F.pmod(F.xxhash64("KEY"), F.lit(buckets))).cast("int")
+
+
 def upsert_lake(lake: DataFrame, latest: DataFrame, keys: list[str] = PAIR,
                 columns: list[str] = OBSERVATION_NAMES) -> DataFrame:
     """The lake with every row of a key in ``latest`` replaced by that key's one latest row.

@@ -3,13 +3,11 @@
 These expose one operator at a time over the stored tables: the scan and
 sinks, the text rules, the missing-value filter, the unit filter, the grouped
 sum, the period total, attaching the total, the share, and the two sorts.
-Writes go to fresh locations under the session's warehouse directory.
+Writes go through the verified table replacement.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,18 +15,21 @@ from statmart.functions.text import without_null_spellings
 from statmart.functions.values import share_pct
 from statmart.operators.aggregate import present_rows, total_by
 from statmart.operators.typing import distinct_lines, type_lines
-from statmart.plans.codelists import read_codelist_docs
-from statmart.plans.marts import eu_trend
-from statmart.schema import EXTRACT_TEXT_COLUMNS
-from statmart.sinks.tables import read_published, replace_table, table_root, write_verified
+from statmart.plans.codelists import INGEST_CODELISTS_SQL, read_codelist_docs
+from statmart.plans.ingestion import TYPED_LINES_SQL
+from statmart.plans.marts import ONLINE_SHIFT_SQL, eu_trend
+from statmart.schema import EXTRACT_TEXT_COLUMNS, NULL_SPELLINGS
+from statmart.sinks.tables import read_published, replace_table
 from statmart.sources.codelists import flatten_entries, parse_codelist_docs
 from statmart.sources.lake import read_extract_lines, read_observations
 
 CHANNEL_PARTS = ["TIME_PERIOD", "UNIT_MEASURE", "INTTN_CHNNL"]
 
 
-def _fresh_location(spark: SparkSession, name: str) -> str:
-    return f"{table_root(spark, name)}/v-{uuid.uuid4().hex}"
+def replaced(df: DataFrame, table: str) -> DataFrame:
+    """``df`` as read back after it replaced ``table``."""
+    replace_table(df, table)
+    return read_published(df.sparkSession, table)
 
 
 def run_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,31 +38,23 @@ def run_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the observations as Parquet to a new location (replacing any copy there) and read them back."""
-    location = _fresh_location(spark, "observations_copy")
-    read_observations(spark, tables_dir).write.mode("overwrite").parquet(location)
-    return spark.read.parquet(location)
+    """Replace the last Parquet copy of the observations; return the new one."""
+    return replaced(read_observations(spark, tables_dir), "observations_parquet")
 
 
 def run_codelist_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the flat code list (column_name, code, description) as Parquet, even when empty; read it back."""
-    location = _fresh_location(spark, "codelist_copy")
-    flat = flatten_entries(parse_codelist_docs(read_codelist_docs(spark, tables_dir)))
-    flat.select("column_name", "code", "description").write.mode("overwrite").parquet(location)
-    return spark.read.parquet(location)
+    return replaced(run_codelist_flatten(spark, tables_dir), "codelist_parquet")
 
 
 def run_verified_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the observations to a new folder, check the row count read back, return what was written."""
-    location = _fresh_location(spark, "observations_verified")
-    write_verified(read_observations(spark, tables_dir), location)
-    return spark.read.parquet(location)
+    """Write the observations and check the row count read back, in up to three attempts; return what was written."""
+    return replaced(read_observations(spark, tables_dir), "observations_verified")
 
 
 def run_table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace catalog table observations_copy with the observations; return the published table."""
-    replace_table(read_observations(spark, tables_dir), "observations_copy")
-    return read_published(spark, "observations_copy")
+    return replaced(read_observations(spark, tables_dir), "observations_copy")
 
 
 def run_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,6 +137,14 @@ _PRESENT = "OBS_VALUE IS NOT NULL AND NOT isnan(OBS_VALUE)"
 DROP_MISSING_SQL = f"SELECT * FROM observations WHERE {_PRESENT}"
 UNIT_FILTER_SQL = "SELECT * FROM observations WHERE UNIT_MEASURE = 'PN'"
 PARQUET_SCAN_SQL = "SELECT * FROM observations"
+CODELIST_FLATTEN_SQL = f"SELECT column_name, code, description FROM ({INGEST_CODELISTS_SQL}) e"
+TYPED_CAST_SQL = f"SELECT * EXCLUDE (fetched_at, n_fail), n_fail AS failing_cells FROM ({TYPED_LINES_SQL}) t"
+_MISSING = ", ".join(f"'{spelling}'" for spelling in NULL_SPELLINGS)
+NULL_TOKENS_SQL = ("SELECT DISTINCT ON (extract_id, line_no) extract_id, line_no, " + ", ".join(
+    f"CASE WHEN {c} NOT IN ({_MISSING}) THEN {c} END AS {c}" for c in EXTRACT_TEXT_COLUMNS) + " FROM extract_lines")
+SHARE_PCT_SQL = f"""
+SELECT TIME_PERIOD, UNIT_MEASURE, INTTN_CHNNL, channel_value, total_value, share_pct FROM ({ONLINE_SHIFT_SQL}) s
+"""
 GROUPED_SUM_SQL = f"""
 SELECT TIME_PERIOD, UNIT_MEASURE, INTTN_CHNNL, sum(OBS_VALUE) AS channel_value FROM observations
 WHERE {_PRESENT} AND TIME_PERIOD IS NOT NULL AND UNIT_MEASURE IS NOT NULL GROUP BY 1, 2, 3

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statmart.plans.marts import top_countries
 from statmart.schema import CODED_COLUMNS, CODELIST_TABLE, REJECTED_DOCUMENTS_TABLE
 from statmart.sinks.tables import replace_table
-from statmart.sources.codelists import document_lists, flatten_entries, parse_codelist_docs
+from statmart.sources.codelists import document_lists, flatten_entries, parse_codelist_docs, read_codelist_files
 from statmart.sources.lake import read_observations, read_table
 
 log = logging.getLogger("statmart.codelists")
@@ -38,9 +38,16 @@ def report_rejected_documents(docs: DataFrame, table: str = REJECTED_DOCUMENTS_T
 
 
 def load_codelists(docs: DataFrame, table: str = CODELIST_TABLE) -> int:
-    """Replace the code-list table with the entries of accepted documents (also when empty)."""
+    """Replace the code-list table (column_name, code, description) with the entries of accepted documents."""
     report_rejected_documents(docs)
-    return replace_table(codelist_entries(docs), table)
+    return replace_table(codelist_entries(docs).select("column_name", "code", "description"), table)
+
+
+def load_codelist_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Replace the code-list table from JSON files, one document each; return the entries with their documents."""
+    docs = read_codelist_files(spark, paths)
+    load_codelists(docs)
+    return codelist_entries(docs)
 
 
 def codelist_labels(docs: DataFrame) -> DataFrame:

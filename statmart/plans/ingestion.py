@@ -8,8 +8,9 @@ type; otherwise it is rejected whole and its lines are set apart.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statmart.operators.ordered import max_of_earlier
@@ -24,21 +25,32 @@ from statmart.operators.typing import (
     type_lines,
 )
 from statmart.plans.marts import EU_TREND_KEYS, eu_trend
-from statmart.schema import EXTRACT_TEXT_COLUMNS, LAKE_TABLE, OBSERVATION_NAMES, QUARANTINE_TABLE, REJECTION_TABLE
-from statmart.sinks.tables import read_published, replace_table
+from statmart.schema import (
+    EXTRACT_TEXT_COLUMNS,
+    LAKE_TABLE,
+    OBSERVATION_NAMES,
+    QUARANTINE_TABLE,
+    REJECTION_TABLE,
+    RELOADED_TABLE,
+)
+from statmart.session import checkpoint_root
+from statmart.sinks.tables import last_applied, read_published, replace_table, version_of
 from statmart.sources.lake import read_extract_lines, read_observations, read_table
+from statmart.sources.url_source import extract_id_of, read_extract_urls
 
 log = logging.getLogger("statmart.ingestion")
 
 
-def accepted_typed_lines(lines: DataFrame) -> DataFrame:
+def accepted_typed_lines(lines: DataFrame, rejected: DataFrame | None = None, copies: bool = False) -> DataFrame:
     """Distinct lines of accepted extracts, typed: ids, fetched_at, 31 declared columns, COMMENT_DSET.
 
-    Rejected extracts are found on the raw lines (repeats cannot change the
-    verdict), so only the accepted side pays for deduplication.
+    ``rejected`` holds the ids of rejected extracts; by default they are found
+    on the raw lines (repeats cannot change the verdict). ``copies`` keeps lines
+    that landed twice, for results that repeats cannot change.
     """
-    rejected = rejected_extract_ids(mark_failures(lines))
-    return accepted_lines(type_lines(distinct_lines(lines)), rejected)
+    if rejected is None:
+        rejected = rejected_extract_ids(mark_failures(lines))
+    return accepted_lines(type_lines(lines if copies else distinct_lines(lines)), rejected)
 
 
 def failure_report(marked: DataFrame) -> DataFrame:
@@ -57,15 +69,16 @@ def quarantine_rows(lines: DataFrame) -> DataFrame:
     return failing_cells(mark_failures(distinct_lines(lines)))
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
+def quarantined_lines(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """All distinct lines of rejected extracts, unchanged, for correction and reload."""
-    rejected = rejected_extract_ids(mark_failures(lines))
+    if rejected is None:
+        rejected = rejected_extract_ids(mark_failures(lines))
     return distinct_lines(lines).join(rejected, "extract_id", "left_semi")
 
 
-def ingest_observations(lines: DataFrame) -> DataFrame:
+def ingest_observations(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """The accepted lines in the output shape: ids, 31 typed columns, COMMENT_DSET."""
-    return accepted_typed_lines(lines).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
+    return accepted_typed_lines(lines, rejected).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
 
 
 def report_rejections(lines: DataFrame, table: str = REJECTION_TABLE) -> int:
@@ -78,23 +91,84 @@ def report_rejections(lines: DataFrame, table: str = REJECTION_TABLE) -> int:
     return rows
 
 
+def reported_rejections(spark: SparkSession, table: str = REJECTION_TABLE) -> DataFrame:
+    """Ids of the extracts that the last report named."""
+    return read_published(spark, table).select("extract_id").distinct()
+
+
 def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
     """Replace the lake table with the accepted lines and, when named, the quarantine table with
     the lines of rejected extracts. Returns the lake rows written (verified by read-back).
 
-    The rejection verdict is a narrow aggregate over ids and typed columns, so
-    it is cheaper to derive it again for each output than to write a copy of
-    the wide text lines.
+    The verdict on the extracts is derived once, for the rejection report; the
+    two tables then take it from there.
     """
     report_rejections(lines)
+    rejected = reported_rejections(lines.sparkSession)
     if quarantine_table:
-        replace_table(quarantined_lines(lines), quarantine_table)
-    return replace_table(ingest_observations(lines).select(*EXTRACT_TEXT_COLUMNS), table)
+        replace_table(quarantined_lines(lines, rejected), quarantine_table)
+    return replace_table(ingest_observations(lines, rejected).select(*EXTRACT_TEXT_COLUMNS), table)
+
+
+def load_extract_files(spark: SparkSession, urls: list[str]) -> DataFrame:
+    """Fetch CSV extracts from ``urls`` and replace the lake and quarantine tables with their lines.
+
+    Every file is named ``<extract_id>.csv`` and fetched once, into shared
+    storage; a URL that cannot be read fails the job before any table changes.
+    A file with a failing cell is rejected whole and named, with its failing
+    columns, in the rejection report. Returns the accepted lines.
+    """
+    ids = [extract_id_of(url) for url in urls]
+    if None in ids or len(set(ids)) < len(ids):
+        raise ValueError("every extract URL must end in its own <extract_id>.csv")
+    folder = f"{checkpoint_root(spark)}/fetched_extracts/{uuid.uuid4().hex}"
+    fetched = read_extract_urls(spark, urls)
+    fetched.write.parquet(folder)
+    lines = spark.read.schema(fetched.schema).parquet(folder)
+    load_lake(lines)
+    return ingest_observations(lines, reported_rejections(spark))
+
+
+def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Raw lines with the text of corrected cells replaced.
+
+    ``corrections`` has extract_id, line_no, column_name and new_text (null
+    empties the cell). Of several corrections of one cell the greatest text
+    counts; those for lines or columns that don't exist change nothing.
+    """
+    fixes = corrections.groupBy(*LINE_ID).agg(*[
+        F.max(F.when(F.col("column_name") == c, F.struct("new_text"))).alias(f"fix_{c}") for c in EXTRACT_TEXT_COLUMNS])
+    corrected = {c: F.when(F.col(f"fix_{c}").isNotNull(), F.col(f"fix_{c}.new_text")).otherwise(F.col(c))
+                 for c in EXTRACT_TEXT_COLUMNS}
+    return lines.join(fixes, LINE_ID, "left").withColumns(corrected).select(*lines.columns)
+
+
+def reload_corrected_extracts(spark: SparkSession, corrections: DataFrame) -> DataFrame:
+    """Correct quarantined lines and move the extracts that are now valid into the lake table.
+
+    Three tables change in turn: the lines to load, the lake, the quarantine.
+    The lake's new version names the quarantine version it was made from. So a
+    run after a stop in between sees that the lake has the lines and only takes
+    their extracts out of quarantine; no line is loaded twice. Extracts that
+    still fail stay in quarantine as they landed. Returns the lines loaded.
+    """
+    quarantined = read_published(spark, QUARANTINE_TABLE)
+    change = f"{QUARANTINE_TABLE} {version_of(spark, QUARANTINE_TABLE)}"
+    if last_applied(spark, LAKE_TABLE) != change:
+        rows = replace_table(ingest_observations(apply_corrections(quarantined, corrections)), RELOADED_TABLE)
+        if not rows:
+            return read_published(spark, RELOADED_TABLE)
+        added = read_published(spark, RELOADED_TABLE).select(*EXTRACT_TEXT_COLUMNS)
+        replace_table(read_published(spark, LAKE_TABLE).unionByName(added), LAKE_TABLE, applied=change)
+    loaded = read_published(spark, RELOADED_TABLE)
+    replace_table(quarantined.join(loaded.select("extract_id").distinct(), "extract_id", "left_anti")
+                  .select(*quarantined.columns), QUARANTINE_TABLE)
+    return loaded
 
 
 def latest_observation(lines: DataFrame) -> DataFrame:
     """Latest accepted value of every series period, by fetch time, then extract, then line."""
-    typed = accepted_typed_lines(lines).where(F.col("TIME_PERIOD").isNotNull())
+    typed = accepted_typed_lines(lines, copies=True).where(F.col("TIME_PERIOD").isNotNull())
     keep = ["OBS_VALUE", "OBS_STATUS", "fetched_at", "extract_id"]
     return latest_per_pair(typed, keep)
 
@@ -121,7 +195,7 @@ def revision_history(lines: DataFrame) -> DataFrame:
 
 def latest_lines(lines: DataFrame) -> DataFrame:
     """Per series period, the full 31-column row of its latest accepted line."""
-    typed = accepted_typed_lines(lines).where(F.col("TIME_PERIOD").isNotNull())
+    typed = accepted_typed_lines(lines, copies=True).where(F.col("TIME_PERIOD").isNotNull())
     keep = OBSERVATION_NAMES + REVISION_ORDER
     return latest_per_pair(typed, keep)
 
@@ -151,6 +225,33 @@ def mart_revision_diff(lake: DataFrame, lines: DataFrame, tolerance: float = 1e-
         b.alias("before_value"), a.alias("after_value"), (a - b).alias("delta"))
 
 
+def eu_trend_vintages(lines: DataFrame) -> DataFrame:
+    """The eu_trend mart as it stood at the end of every calendar month (UTC) in which lines were fetched.
+
+    A line is current from the month of its fetch until the month in which the
+    next line of its series and period was fetched. Values are first summed per
+    pair of such months, so only few rows are repeated for the months between.
+    A current line without a value adds nothing, even where an older one had one.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.unix_micros(F.col("fetched_at").cast("timestamp")) / 86_400_000_000).cast("int"))
+    typed = accepted_typed_lines(lines, copies=True).where(F.col("TIME_PERIOD").isNotNull())
+    revisions = Window.partitionBy(*PAIR).orderBy(*REVISION_ORDER)
+    spans = (typed.withColumn("since", F.trunc(day, "month"))
+             .withColumn("until", F.lead("since").over(revisions))
+             .where("until IS NULL OR until > since")
+             .groupBy(*EU_TREND_KEYS, "since", "until").agg(F.sum("OBS_VALUE").alias("value")))
+    folder = f"{checkpoint_root(lines.sparkSession)}/vintages/{uuid.uuid4().hex}"
+    spans.write.parquet(folder)
+    spans = lines.sparkSession.read.schema(spans.schema).parquet(folder)
+    # The last line of a series and period in a month starts a span, so the starts are all vintages.
+    months = F.array(*[F.lit(r.since) for r in spans.select("since").distinct().orderBy("since").collect()])
+    current = F.filter(months.cast("array<date>"), lambda month: (month >= F.col("since")) & (
+        F.col("until").isNull() | (month < F.col("until"))))
+    return (spans.where("value IS NOT NULL").withColumn("vintage", F.explode(current))
+            .groupBy("vintage", *EU_TREND_KEYS).agg(F.sum("value").alias("total_value")))
+
+
 def extract_reconciliation(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Fetch manifest against landed lines: declared and landed counts, replays, status."""
     per_line = lines.groupBy("extract_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))
@@ -206,7 +307,7 @@ def run_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the lake and quarantine tables from the landed lines; return the accepted lines."""
     lines = read_extract_lines(spark, tables_dir)
     load_lake(lines)
-    return ingest_observations(lines)
+    return ingest_observations(lines, reported_rejections(spark))
 
 
 def run_latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,6 +329,10 @@ def run_mart_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_revision_diff(read_observations(spark, tables_dir), read_extract_lines(spark, tables_dir))
 
 
+def run_eu_trend_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eu_trend_vintages(read_extract_lines(spark, tables_dir))
+
+
 def run_extract_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_reconciliation(read_table(spark, tables_dir, "extract_manifest"),
                                   read_extract_lines(spark, tables_dir))
@@ -352,6 +457,17 @@ SELECT extract_id, column_name, count(*) AS bad_cells, min(raw_value) AS example
 FROM ({_FAILING_CELLS_SQL}) f GROUP BY 1, 2
 """
 
+EU_TREND_VINTAGES_SQL = f"""
+WITH l AS (SELECT *, CAST(date_trunc('month', fetched_at) AS DATE) AS fetched
+           FROM ({ACCEPTED_LINES_SQL}) a WHERE TIME_PERIOD IS NOT NULL),
+v AS (SELECT DISTINCT fetched AS vintage FROM l),
+c AS (SELECT vintage, l.* FROM v JOIN l ON l.fetched <= v.vintage
+      QUALIFY row_number() OVER (PARTITION BY vintage, KEY, TIME_PERIOD
+                                 ORDER BY fetched_at DESC, extract_id DESC, line_no DESC) = 1)
+SELECT vintage, TIME_PERIOD, TYP_TRNSCTN, UNIT_MEASURE, sum(OBS_VALUE) AS total_value
+FROM c WHERE OBS_VALUE IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
 EXTRACT_RECONCILIATION_SQL = """
 WITH l AS (SELECT extract_id, count(DISTINCT line_no) AS landed_lines, count(*) AS landing_rows
            FROM extract_lines GROUP BY 1)

@@ -11,12 +11,12 @@ import logging
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statmart.functions.values import share_pct
 from statmart.operators.aggregate import present_rows
-from statmart.operators.revisions import PAIR, REVISION_ORDER, latest_per_pair, upsert_lake
+from statmart.operators.revisions import PAIR, REVISION_ORDER, latest_per_pair, part_name, upsert_lake, year_part
 from statmart.operators.typing import distinct_lines, type_lines
 from statmart.plans.codelists import load_codelists, read_codelist_docs
 from statmart.plans.ingestion import load_lake
@@ -38,26 +38,27 @@ SHARE_VALUE = {"online_shift": "channel_value", "system_dominance": "system_valu
 _ALL_KEYS = ["TIME_PERIOD", "UNIT_MEASURE", "TYP_TRNSCTN", "REF_AREA", "INTTN_CHNNL", "PYMNT_SYSTM"]
 
 
-def _grouping_id(keys: list[str]) -> int:
+def grouping_id_of(keys: list[str]) -> int:
     """Spark's grouping_id for a grouping set over ``_ALL_KEYS``: a bit per left-out key, first key highest."""
     n = len(_ALL_KEYS)
     return sum(1 << (n - 1 - i) for i, k in enumerate(_ALL_KEYS) if k not in keys)
 
 
-def mart_partials(obs: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+def mart_partials(obs: DataFrame, extra_keys: list[str] | None = None,
+                  measures: dict[str, Column] | None = None) -> DataFrame:
     """Partial sums of all four marts in one aggregation over four grouping sets.
 
     One scan reads the six key columns and the measure once and shuffles only
     partial sums; ``gid`` tells the grouping sets apart (a null key inside a
     set is a real null member). ``extra_keys`` are added to every set, to keep
-    separate partial sums per, say, key bucket; being in every set, they leave
-    ``gid`` unchanged.
+    separate partial sums per, say, lake partition; being in every set, they
+    leave ``gid`` unchanged. ``measures`` are further aggregates by name.
     """
     extra = list(extra_keys or [])
-    rows = present_rows(obs).select(*extra, *_ALL_KEYS, "OBS_VALUE")
     sets = [extra + MART_KEYS[m] for m in MART_KEYS]
-    return rows.groupingSets(sets, *extra, *_ALL_KEYS).agg(
-        F.sum("OBS_VALUE").alias("total_value"), F.grouping_id().alias("gid"))
+    return present_rows(obs).groupingSets(sets, *extra, *_ALL_KEYS).agg(
+        F.sum("OBS_VALUE").alias("total_value"), F.grouping_id().alias("gid"),
+        *[measure.alias(name) for name, measure in (measures or {}).items()])
 
 
 def split_marts(shared: DataFrame) -> dict[str, DataFrame]:
@@ -67,7 +68,7 @@ def split_marts(shared: DataFrame) -> dict[str, DataFrame]:
     """
     marts: dict[str, DataFrame] = {}
     for name, keys in MART_KEYS.items():
-        part = shared.where(F.col("gid") == _grouping_id(keys))
+        part = shared.where(F.col("gid") == grouping_id_of(keys))
         if name in SHARE_VALUE:
             value = SHARE_VALUE[name]
             part = part.where(F.col("TIME_PERIOD").isNotNull() & F.col("UNIT_MEASURE").isNotNull())
@@ -91,7 +92,7 @@ def compute_marts(obs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
 
 
 def marts_from_partials(partials: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The four marts from per-bucket partial sums: a small aggregation over the partials."""
+    """The four marts from partial sums per partition: a small aggregation over the partials."""
     shared = partials.groupBy("gid", *_ALL_KEYS).agg(F.sum("total_value").alias("total_value"))
     return split_marts(shared), shared
 
@@ -143,7 +144,6 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HANDLED_TABLE = "handled_extracts"
 LATEST_TABLE = "latest_lines"
-BUCKET = "key_bucket"
 PARTIALS_TABLE = "mart_partials"
 
 
@@ -151,20 +151,16 @@ def _qualified(database: str, table: str) -> str:
     return f"{database}.{table}"
 
 
-def key_bucket(buckets: int) -> F.Column:
-    """Hash bucket of a series key; the incremental tables are partitioned by it."""
-    return F.pmod(F.xxhash64("KEY"), F.lit(buckets)).cast("int")
-
-
 def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFrame,
-                        database: str = "statmart_incremental", buckets: int = 64) -> DataFrame:
+                        database: str = "statmart_incremental", buckets: int = 4) -> DataFrame:
     """Handle only extracts no earlier run handled and merge their latest values into the lake.
 
     State lives in ``database``: the handled extracts (the commit record of
     each run), the latest line per series period over all accepted lines
     handled so far, the lake and the four marts. The lake and the latest lines
-    are partitioned by a hash bucket of KEY, and a run rewrites only the
-    buckets its new lines touch. A run writes, in order, the latest lines, the
+    are partitioned by year and ``buckets`` hash buckets of KEY, and a run
+    rewrites only the partitions its new lines touch; a later run must name the
+    same number of buckets. A run writes, in order, the latest lines, the
     lake, the marts and last the handled extracts. Every step is recomputed
     from the published state and the new extracts' lines, and choosing the
     latest line is idempotent, so a run stopped anywhere and run again neither
@@ -193,19 +189,21 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
     try:
         if outcomes.isEmpty():
             return outcomes.select("extract_id", "outcome", "lines")
-        bucket = key_bucket(buckets)
+        part, in_part = part_name(buckets), year_part(buckets)
         seeded = is_published(spark, lake_name)
+        if seeded and part not in read_published(spark, lake_name).columns:
+            raise ValueError(f"{lake_name} was partitioned with another number of buckets than {buckets}")
         loaded = outcomes.where(F.col("outcome") == "loaded").select("extract_id")
         accepted = typed.join(loaded, "extract_id", "left_semi").where(
-            F.col("TIME_PERIOD").isNotNull()).withColumn(BUCKET, bucket)
-        touched_buckets = [r[0] for r in accepted.select(BUCKET).distinct().collect()]
-        if touched_buckets:
-            in_touched = F.col(BUCKET).isin(touched_buckets)
-            keep = OBSERVATION_NAMES + REVISION_ORDER + [BUCKET]
+            F.col("TIME_PERIOD").isNotNull()).withColumn(part, in_part)
+        touched_parts = [r[0] for r in accepted.select(part).distinct().collect()]
+        if touched_parts:
+            in_touched = F.col(part).isin(touched_parts)
+            keep = OBSERVATION_NAMES + REVISION_ORDER + [part]
             candidates = accepted.select(*keep)
             if is_published(spark, latest_name):
                 candidates = read_published(spark, latest_name).where(in_touched).unionByName(candidates)
-            replace_partitions(latest_per_pair(candidates, keep), latest_name, BUCKET)
+            replace_partitions(latest_per_pair(candidates, keep), latest_name, part)
 
             touched = accepted.select(*PAIR).distinct()
             winners = read_published(spark, latest_name).where(in_touched).join(touched, PAIR, "left_semi")
@@ -213,19 +211,19 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
                 lake = read_published(spark, lake_name).where(in_touched)
             else:
                 # First run: the whole seed lake is written once, already merged.
-                lake = base_lake.select(*OBSERVATION_NAMES).withColumn(BUCKET, bucket)
-            replace_partitions(upsert_lake(lake, winners, columns=OBSERVATION_NAMES + [BUCKET]), lake_name, BUCKET)
+                lake = base_lake.select(*OBSERVATION_NAMES).withColumn(part, in_part)
+            replace_partitions(upsert_lake(lake, winners, columns=OBSERVATION_NAMES + [part]), lake_name, part)
         elif not seeded:
-            replace_partitions(base_lake.select(*OBSERVATION_NAMES).withColumn(BUCKET, bucket), lake_name, BUCKET)
+            replace_partitions(base_lake.select(*OBSERVATION_NAMES).withColumn(part, in_part), lake_name, part)
 
-        # Mart partial sums are kept per key bucket; only touched buckets are summed again.
+        # Mart partial sums are kept per partition; only touched partitions are summed again.
         lake_now = read_published(spark, lake_name)
         if seeded and is_published(spark, partials_name):
-            if touched_buckets:
-                lake_now = lake_now.where(F.col(BUCKET).isin(touched_buckets))
-                replace_partitions(mart_partials(lake_now, [BUCKET]), partials_name, BUCKET, owned=touched_buckets)
+            if touched_parts:
+                lake_now = lake_now.where(F.col(part).isin(touched_parts))
+                replace_partitions(mart_partials(lake_now, [part]), partials_name, part, owned=touched_parts)
         else:
-            replace_partitions(mart_partials(lake_now, [BUCKET]), partials_name, BUCKET)
+            replace_partitions(mart_partials(lake_now, [part]), partials_name, part)
         marts, shared = marts_from_partials(read_published(spark, partials_name))
         _publish(marts, shared, {m: _qualified(database, t) for m, t in MART_TABLES.items()})
 

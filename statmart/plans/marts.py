@@ -14,6 +14,8 @@ its own group. ``UNIT_MULT``, currency and status are not applied.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,20 @@ def publish(mart: DataFrame, table: str) -> DataFrame:
     return read_published(mart.sparkSession, table)
 
 
+def published_marts(spark: SparkSession) -> DataFrame:
+    """The four published marts in one long table, with null totals and shares where a mart has none."""
+    parts = []
+    for mart, member, value in (("eu_trend", "TYP_TRNSCTN", "total_value"), ("country_map", "REF_AREA", "total_value"),
+                                ("online_shift", "INTTN_CHNNL", "channel_value"),
+                                ("system_dominance", "PYMNT_SYSTM", "system_value")):
+        table = read_published(spark, MART_TABLES[mart])
+        shares = [F.col(c) if "share_pct" in table.columns else F.lit(None).cast("double").alias(c)
+                  for c in ("total_value", "share_pct")]
+        parts.append(table.select(F.lit(mart).alias("mart"), "TIME_PERIOD", "UNIT_MEASURE",
+                                  F.col(member).alias("member"), F.col(value).alias("member_value"), *shares))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_eu_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(eu_trend(read_observations(spark, tables_dir)), MART_TABLES["eu_trend"])
 
@@ -139,6 +155,19 @@ SYSTEM_DOMINANCE_SQL = _share_sql("PYMNT_SYSTM", "system_value")
 COUNTRY_SHARE_SQL = _share_sql("REF_AREA", "country_value")
 TYPE_SHARE_SQL = _share_sql("TYP_TRNSCTN", "type_value")
 
+PUBLISHED_MARTS_SQL = f"""
+SELECT 'eu_trend' AS mart, TIME_PERIOD, UNIT_MEASURE, TYP_TRNSCTN AS member, total_value AS member_value,
+       CAST(NULL AS DOUBLE) AS total_value, CAST(NULL AS DOUBLE) AS share_pct FROM ({EU_TREND_SQL}) a
+UNION ALL
+SELECT 'country_map', TIME_PERIOD, UNIT_MEASURE, REF_AREA, total_value, NULL, NULL FROM ({COUNTRY_MAP_SQL}) b
+UNION ALL
+SELECT 'online_shift', TIME_PERIOD, UNIT_MEASURE, INTTN_CHNNL, channel_value, total_value, share_pct
+FROM ({ONLINE_SHIFT_SQL}) c
+UNION ALL
+SELECT 'system_dominance', TIME_PERIOD, UNIT_MEASURE, PYMNT_SYSTM, system_value, total_value, share_pct
+FROM ({SYSTEM_DOMINANCE_SQL}) d
+"""
+
 VOLUME_BY_TYPE_SQL = """
 SELECT TIME_PERIOD, TYP_TRNSCTN, sum(OBS_VALUE) AS total_value
 FROM observations

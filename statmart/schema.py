@@ -103,6 +103,7 @@ LAKE_TABLE = "lake_observations"
 CODELIST_TABLE = "code_lists"
 QUARANTINE_TABLE = "quarantined_lines"
 REJECTION_TABLE = "rejected_extracts"
+RELOADED_TABLE = "reloaded_lines"
 REJECTED_DOCUMENTS_TABLE = "rejected_codelist_docs"
 
 # Initiation channels that get their own column in the channel share pivot.

@@ -37,7 +37,7 @@ from statmart.session import warehouse_root
 log = logging.getLogger("statmart.sinks")
 
 POINTER_COLUMNS = ("version bigint, location string, columns array<struct<name: string, type: string>>, "
-                   "partition_by string, partitions map<string, string>")
+                   "partition_by string, partitions map<string, string>, applied string")
 VERSION_PROPERTY = "statmart.version"
 
 
@@ -109,14 +109,16 @@ def _enter(spark: SparkSession, table: str, pointer: Row, changed: set[str] | No
 
 
 def _publish(df: DataFrame, table: str, location: str, partition_by: str | None = None,
-             partitions: dict[str, str] | None = None, changed: set[str] | None = None) -> None:
+             partitions: dict[str, str] | None = None, changed: set[str] | None = None,
+             applied: str | None = None) -> None:
     """Add the pointer that makes ``location`` current (one file, so one step), then update the catalog."""
     spark = df.sparkSession
     before = _pointer(spark, table)
     version = before["version"] + 1 if before else 1
     if before is None or not _is_entered(spark, table, before):
         changed = None
-    pointer = spark.createDataFrame([(version, location, _columns(df), partition_by, partitions)], POINTER_COLUMNS)
+    pointer = spark.createDataFrame([(version, location, _columns(df), partition_by, partitions, applied)],
+                                    POINTER_COLUMNS)
     pointer.coalesce(1).write.mode("append").json(f"{table_root(spark, table)}/pointers")
     _enter(spark, table, pointer.first(), changed)
 
@@ -138,6 +140,18 @@ def is_published(spark: SparkSession, table: str) -> bool:
     return True
 
 
+def version_of(spark: SparkSession, table: str) -> int:
+    """Number of the current version of a published table; 0 when it was never published."""
+    pointer = _pointer(spark, table)
+    return pointer["version"] if pointer else 0
+
+
+def last_applied(spark: SparkSession, table: str) -> str | None:
+    """The change that the current version of ``table`` was written for, if its writer named one."""
+    pointer = _pointer(spark, table)
+    return pointer["applied"] if pointer else None
+
+
 def write_verified(df: DataFrame, location: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet to a new ``location`` and check the row count read back."""
     observation = Observation()
@@ -153,11 +167,13 @@ def write_verified(df: DataFrame, location: str, partition_by: list[str] | None
     return written
 
 
-def replace_table(df: DataFrame, table: str, attempts: int = 3) -> int:
+def replace_table(df: DataFrame, table: str, attempts: int = 3, applied: str | None = None) -> int:
     """Replace catalog table ``table`` with ``df``; returns the number of rows written.
 
     Up to ``attempts`` tries, each into a fresh version folder; the catalog
-    points to the new folder only after its row count is verified.
+    points to the new folder only after its row count is verified. ``applied``
+    names the change that this version makes (see :func:`last_applied`), so a
+    job that adds to a table can tell after a stop whether it already did.
     """
     spark = df.sparkSession
     root = table_root(spark, table)
@@ -170,7 +186,7 @@ def replace_table(df: DataFrame, table: str, attempts: int = 3) -> int:
             last_error = error
             log.warning("writing %s failed (attempt %d of %d): %s", table, attempt, attempts, error)
             continue
-        _publish(df, table, location)
+        _publish(df, table, location, applied=applied)
         log.info("replaced table %s with %d rows at %s", table, rows, location)
         return rows
     raise RuntimeError(f"giving up on table {table} after {attempts} attempts") from last_error

@@ -58,11 +58,16 @@ def parse_codelist_docs(docs: DataFrame) -> DataFrame:
         "complete", F.col("well_formed") & entries_complete(F.col("parsed")))
 
 
+def entry_value(entry: Column, key: str) -> Column:
+    """The value of ``key`` in an entry; of a repeated key the last value counts."""
+    return F.element_at(F.filter(F.map_entries(entry), lambda pair: pair["key"] == key), -1)["value"]
+
+
 def document_lists(parsed_docs: DataFrame) -> DataFrame:
     """One row per (document, listed column) of well-formed documents, entries as (code, description)."""
     ok = parsed_docs.where("well_formed")
     lists = ok.select("doc_id", F.explode("parsed").alias("column_name", "items"))
-    entries = F.transform("items", lambda e: F.struct(e["code"].alias("code"), e["description"].alias("description")))
+    entries = F.transform("items", lambda e: F.struct(*[entry_value(e, key).alias(key) for key in ENTRY_KEYS]))
     return lists.select("doc_id", "column_name", entries.alias("entries"))
 
 
@@ -78,20 +83,22 @@ def flatten_entries(parsed_docs: DataFrame, extra: tuple[str, ...] = ()) -> Data
     return entries.select(
         "doc_id", *extra, "column_name",
         (F.col("pos") + 1).cast("int").alias("entry_no"),
-        F.col("entry")["code"].alias("code"),
-        F.col("entry")["description"].alias("description"),
+        *[entry_value(F.col("entry"), key).alias(key) for key in ENTRY_KEYS],
     )
 
 
 def read_codelist_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read JSON code-list files, one document per file, into the document table shape.
 
-    ``doc_id`` is a stable hash of the file path and ``published_at`` the
-    file's modification time; ``body`` is the whole file text.
+    ``doc_id`` is the number that names the file, ``<doc_id>.json``, or a hash
+    of the path of a file named otherwise; ``published_at`` is the file's
+    modification time and ``body`` its whole text.
     """
+    path = F.col("_metadata.file_path")
+    number = F.regexp_extract(path, r"/(\d+)\.json$", 1).try_cast("bigint")
     raw = spark.read.text(paths, wholetext=True)
     return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
+        F.coalesce(number, F.xxhash64(path)).alias("doc_id"),
         F.lit(None).cast("bigint").alias("source_id"),
         F.col("_metadata.file_modification_time").alias("published_at"),
         F.col("value").alias("body"),

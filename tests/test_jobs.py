@@ -110,9 +110,10 @@ def test_incremental_runs_equal_one_run(spark, mid_dir, monkeypatch):
     _assert_same_state(spark, "inc_steps", "inc_single")
 
 
-def test_incremental_run_rewrites_only_touched_buckets(spark, small_dir):
+def test_incremental_run_rewrites_only_touched_partitions(spark, small_dir):
     from pyspark.sql import functions as F
 
+    from statmart.operators.revisions import part_name, year_part
     from statmart.operators.typing import mark_failures, rejected_extract_ids
 
     obs = read_observations(spark, small_dir)
@@ -121,7 +122,7 @@ def test_incremental_run_rewrites_only_touched_buckets(spark, small_dir):
 
     def folders(table="inc_buckets.lake_observations"):
         rows = spark.table(table).select(
-            "key_bucket", F.regexp_extract(F.input_file_name(), r"/(v[^/]+)/", 1).alias("v"))
+            part_name(4), F.regexp_extract(F.input_file_name(), r"/(v[^/]+)/", 1).alias("v"))
         return {r[0]: r[1] for r in rows.distinct().collect()}
 
     before = folders()
@@ -132,9 +133,7 @@ def test_incremental_run_rewrites_only_touched_buckets(spark, small_dir):
     revision = (lines.where((F.col("extract_id") == source) & F.col("line_no").between(2, 4))
                 .withColumn("extract_id", F.lit(source + 10**6))
                 .withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 400 DAYS")))
-    keys = [r[0] for r in revision.select("KEY").distinct().collect()]
-    touched = {r[0] for r in spark.createDataFrame([(k,) for k in keys], "KEY string").select(
-        jobs.key_bucket(64)).distinct().collect()}
+    touched = {r[0] for r in revision.where("TIME_PERIOD IS NOT NULL").select(year_part(4)).distinct().collect()}
     report = jobs.incremental_refresh(spark, obs, lines.unionByName(revision), "inc_buckets").collect()
     assert [(r["extract_id"], r["outcome"], r["lines"]) for r in report] == [(source + 10**6, "loaded", 3)]
     after = folders()
