@@ -59,8 +59,8 @@ def parse_codelist_docs(docs: DataFrame) -> DataFrame:
 
 
 def entry_value(entry: Column, key: str) -> Column:
-    """The value of ``key`` in an entry; of a repeated key the last value counts."""
-    return F.element_at(F.filter(F.map_entries(entry), lambda pair: pair["key"] == key), -1)["value"]
+    """The value of ``key`` in an entry; null without it; of a repeated key the last value counts."""
+    return F.try_element_at(F.filter(F.map_entries(entry), lambda pair: pair["key"] == key), F.lit(-1))["value"]
 
 
 def document_lists(parsed_docs: DataFrame) -> DataFrame:
