@@ -27,13 +27,23 @@ class Rule:
     least: int = 0
 
 
+#: What can stand between the lines of a key: white space, also escaped, quotes, and marks of comments or quotations.
+_GAP = r"""(?:[\s"'>#*|,+]|\\[nrt])*+"""
+#: A key from its BEGIN line through its END line. Without one it ends with its base64 lines, of which the last can be short.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-{5,}+END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Z][A-Za-z]*+-[A-Z][A-Za-z]*+:\x20*+[^\s\\]++)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=\\]{{16,}}+)++"
+    rf"""(?:{_GAP}[A-Za-z0-9+/]++(?:=++|(?![\x20\t]*+[^\x20\t\r\n"'\\])))?+)?+)""")
+
 #: Character runs may state their least length in the pattern: a shorter run holds no longer one.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 #: Kinds that the digest of base findings covers.
 BASE_KINDS = ("assign", "access", "hex")
