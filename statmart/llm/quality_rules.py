@@ -1,11 +1,14 @@
 """Quality rules: length and repetition, and perplexity bands per language.
 
-A character n-gram model is counted over all documents. A text's score is its
-mean negative log probability per byte. Around the median of its language, the
+A character n-gram model is counted over all different texts. A text's score is
+its mean negative log probability per byte. Around the median of its language, the
 scores of ordinary texts spread with one over the square root of their length,
 so a text is judged by its distance times that root. Texts far outside the
 usual spread, above or below, are rejected: symbol noise, tables and shouting
 are as predictable or as surprising as no ordinary prose is.
+
+Model, medians and spreads take each text once, however many documents hold it,
+so copies don't change the verdict on other documents.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ MOST_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 #: Half the width of a language's band, in medians of the absolute distance; nine are six standard deviations.
 BAND_WIDTH = 9.0
+#: A language with fewer different texts, or with less than this part of the usual spread, takes the usual one.
+LEAST_TEXTS, LEAST_SPREAD = 20, 0.25
 
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
@@ -87,9 +92,18 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["gram", "n"])
 
 
+def different_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Each text once. Only texts that several rows hold are shuffled, after one was taken from each partition."""
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    repeated = stage(texts.groupBy("text_hash").count().where("count > 1").select("text_hash"), "repeated-texts")
+    single = join_counted(texts, repeated, ["text_hash"], "left_anti").select("text")
+    copied = join_counted(texts, repeated, ["text_hash"], "left_semi").groupBy("text_hash").agg(F.first("text").alias("text"))
+    return single.union(copied.select("text"))
+
+
 def train_model(docs: DataFrame, text: str) -> CharModel:
-    """The model of all texts. At most 2**24 rows reach the driver, whatever the input."""
-    counted = docs.select(text).mapInArrow(count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    """The model of all different texts. At most 2**24 rows reach the driver, whatever the input."""
+    counted = different_texts(docs, text).mapInArrow(count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     table = counted.toArrow().sort_by("gram")
     return fit(table["gram"].to_numpy(), table["n"].to_numpy())
 
@@ -116,27 +130,34 @@ def judge_texts(docs: DataFrame, text: str = "text", lang: str = "lang", key: st
     A text fails by itself with fewer than 20 words, or when over 30 % of its
     words lie in runs of eight words that it holds twice or more. Others must
     lie within the band of their language; documents without a language have a
-    band of their own. Null and empty texts have no words and fail.
+    band of their own. Where no language has enough texts to tell a spread, there
+    are no bands. Null and empty texts have no words and fail.
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(train_model(docs, text))
     rows = docs.select(F.col(text).alias("text"), F.col(key).cast("long").alias("key"), F.col(lang).alias("lang"),
-                       F.xxhash64(key, text).alias("row_hash"))
-    schema = ", ".join(["key long", "lang string", "row_hash long", *[f"{c} long" for c in COUNTS], "n_bytes long",
+                       F.xxhash64(key, text).alias("row_hash"), F.xxhash64(text).alias("text_hash"))
+    schema = ", ".join(["key long", "lang string", "row_hash long", "text_hash long", *[f"{c} long" for c in COUNTS], "n_bytes long",
                         "score double"])
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     scored = stage(rows.mapInArrow(scorer(model), schema).withColumn("base_failed", failed), "scores")
 
-    judged, distance = scored.where("not base_failed"), (F.col("score") - F.col("middle")) * F.sqrt("n_bytes")
+    distance = (F.col("score") - F.col("middle")) * F.sqrt("n_bytes")
+    judged = stage(scored.where("not base_failed").groupBy("lang", "text_hash").agg(
+        F.min("score").alias("score"), F.min("n_bytes").alias("n_bytes")), "judged")
     middles = stage(judged.groupBy(F.col("lang").alias("of_lang")).agg(
         F.percentile_approx("score", 0.5, 10_000).alias("middle")), "middles")
     same = F.col("lang").eqNullSafe(F.col("of_lang"))
     spreads = stage(judged.join(middles, same).groupBy("of_lang", "middle").agg(
-        F.percentile_approx(F.abs(distance), 0.5, 10_000).alias("spread")), "bands")
-    return (scored.join(spreads, same, "left")
-            .withColumn("kept", ~F.col("base_failed") & (F.abs(distance) <= BAND_WIDTH * F.col("spread")))
-            .drop("of_lang"))
+        F.percentile_approx(F.abs(distance), 0.5, 10_000).alias("own"), F.count("*").alias("n_texts")), "spreads")
+    # The upper median, so that of two languages the one full of similar texts doesn't count.
+    usual = spreads.where(F.col("n_texts") >= LEAST_TEXTS).agg((-F.percentile_approx(-F.col("own"), 0.5)).alias("usual"))
+    trusted = (F.col("n_texts") >= LEAST_TEXTS) & (F.col("own") >= LEAST_SPREAD * F.col("usual"))
+    bands = stage(spreads.crossJoin(F.broadcast(usual)).select(
+        "of_lang", "middle", F.when(trusted, F.col("own")).otherwise(F.col("usual")).alias("spread")), "bands")
+    inside = F.col("spread").isNull() | (F.abs(distance) <= BAND_WIDTH * F.col("spread"))
+    return scored.join(bands, same, "left").withColumn("kept", ~F.col("base_failed") & inside).drop("of_lang", "text_hash")
 
 
 def keep_good_texts(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:

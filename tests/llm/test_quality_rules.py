@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from statmart.llm import quality_rules
 from statmart.llm.char_model import SYMBOL_BITS, fit
@@ -43,6 +44,29 @@ def test_verdicts_agree_with_labels(spark, mid_dir):
     assert kept[1] >= 0.99 and kept[0] <= 0.6
 
 
+def test_copies_leave_other_verdicts(spark, mid_dir):
+    """Copies of one text, more than all other documents of its language, change no verdict."""
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    before = {r.row_hash: r for r in quality_rules.judge_texts(docs).collect()}
+    copied = next(r for r in sorted(before.values(), key=lambda r: r.key) if r.lang == "fr" and r.kept)
+    copies = docs.where(F.col("doc_id") == copied.key).limit(1).crossJoin(spark.range(2000)).drop("id")
+    after = {r.row_hash: r for r in quality_rules.judge_texts(docs.union(copies)).collect()}
+    assert {key: r.kept for key, r in after.items()} == {key: r.kept for key, r in before.items()}
+    assert all(r.score == pytest.approx(before[key].score) for key, r in after.items())
+
+
+def test_small_languages_keep_their_documents(spark, mid_dir):
+    """Two documents that score differently stay, both beside larger languages and alone."""
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    good = docs.join(spark.read.parquet(f"{mid_dir}/labels.parquet").where("quality = 1"), "doc_id", "left_semi")
+    kept = quality_rules.judge_texts(docs).where("kept and lang = 'fr'").select(F.col("key").alias("doc_id"))
+    pair = good.join(kept, "doc_id", "left_semi").dropDuplicates(["text"]).orderBy("doc_id").limit(2)
+    few = spark.createDataFrame(pair.withColumn("lang", F.lit("xx")).collect(), docs.schema)
+    for corpus in (few, docs.where("lang != 'fr'").union(few)):
+        found = quality_rules.judge_texts(corpus).where("lang = 'xx'").collect()
+        assert len({r.score for r in found}) == 2 and all(r.kept for r in found)
+
+
 def test_rejected_documents_go(spark, odd_docs):
     good = quality_rules.keep_good_texts(odd_docs)
     assert good.columns == odd_docs.columns
