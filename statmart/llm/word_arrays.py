@@ -97,9 +97,10 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
-def words_of(group: TextGroup, lower: bool = False) -> Words:
+def words_of(group: TextGroup, lower: bool = False, between: np.ndarray = IS_SPACE) -> Words:
+    """Words of the group's texts: runs of bytes that ``between`` doesn't mark; with ``lower``, A-Z count as a-z."""
     inside = np.zeros(len(group.data) + 1, bool)
-    inside[:-1] = ~IS_SPACE[group.data]
+    inside[:-1] = ~between[group.data]
     before = np.zeros(len(inside), bool)
     before[1:] = inside[:-1]
     # A text's first byte starts a word even where the text before ends with one.
