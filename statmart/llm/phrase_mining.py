@@ -30,13 +30,13 @@ PHRASES_PER_LANGUAGE = 2000
 #: A shorter phrase is dropped when a longer one holds at least this share of its occurrences.
 HELD_PERCENT = 50
 #: Suffixes in a group; at 28 bytes each, and a few times that while they are sorted.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 #: Prefixes are grouped by this many leading bits of the first word's hash.
 PREFIX_BITS = 16
 #: At most this many words count as frequent.
 FREQUENT_WORDS = 1 << 16
 #: Texts are read in groups of about this many bytes, and suffixes summed over this many words.
-TEXT_BYTES, WORDS_AT_ONCE = 8 << 20, 1 << 20
+TEXT_BYTES, WORDS_AT_ONCE = 4 << 20, 1 << 20
 #: Parts in which each language's phrases are ranked first.
 RANK_PARTS = 64
 
@@ -62,8 +62,8 @@ def language_words(langs: pa.Array, group: TextGroup) -> tuple[np.ndarray, np.nd
     keys = mix(words.hashes ^ mix(salts[known.indices.to_numpy()] + np.uint64(1))[words.text_of]) \
         if len(words.hashes) else words.hashes
     # A piece's number rises at every break and with every text.
-    breaks = np.cumsum(BREAKS[group.data])
-    return keys, words.starts, words.ends, breaks[words.starts] + words.text_of
+    piece = np.searchsorted(np.flatnonzero(BREAKS[group.data]), words.starts) + words.text_of
+    return keys, words.starts, words.ends, piece
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
