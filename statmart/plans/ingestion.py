@@ -121,10 +121,7 @@ def load_extract_files(spark: SparkSession, urls: list[str]) -> DataFrame:
     ids = [extract_id_of(url) for url in urls]
     if None in ids or len(set(ids)) < len(ids):
         raise ValueError("every extract URL must end in its own <extract_id>.csv")
-    folder = f"{checkpoint_root(spark)}/fetched_extracts/{uuid.uuid4().hex}"
-    fetched = read_extract_urls(spark, urls)
-    fetched.write.parquet(folder)
-    lines = spark.read.schema(fetched.schema).parquet(folder)
+    lines = read_extract_urls(spark, urls)
     load_lake(lines)
     return ingest_observations(lines, reported_rejections(spark))
 

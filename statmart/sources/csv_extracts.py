@@ -1,69 +1,34 @@
 """Reading headed CSV extract files with every field kept as text.
 
-Files may list their columns in different orders, and Spark's CSV reader binds
-a schema by position. So every record is read positionally as text, records
-are numbered within their file, and each file's own header row then names its
-columns: a target column is the field at the position of its name in that
-file's header. Everything runs in the JVM, one pass over the files.
-
-Quoting follows RFC 4180: fields holding the delimiter, a quote or a line
-break are quoted and quotes are doubled. Multi-line records make a file
-unsplittable, so each file is read by one task; many files read in parallel.
+Files may list their columns in different orders; each file's header binds
+them. A file of any size is read by many tasks, see
+:mod:`statmart.sources.csv_records`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.schema import EXTRACT_TEXT_COLUMNS
-
-
-def extract_id_from_path(path: Column) -> Column:
-    """The extract id named by a file's last path segment, ``<extract_id>.csv``."""
-    return F.regexp_extract(path, r"([^/]+?)(\.csv)?$", 1).try_cast("bigint")
+from statmart.sources.csv_records import parse_lines
 
 
 def read_csv_extracts(spark: SparkSession, paths: str | list[str], columns: list[str] = EXTRACT_TEXT_COLUMNS,
                       line_separator: str = "\n", encoding: str = "UTF-8") -> DataFrame:
     """Read CSV extract files: ``extract_id, line_no`` and ``columns`` as text, bound by header name.
 
-    ``line_no`` is the record's position in its file, the header being 1. An
-    empty field reads as null; every other field comes back exactly as written.
-    A column missing from a file's header is null for that file.
+    ``extract_id`` is the number in the file name ``<extract_id>.csv``. ``line_no`` is the record's
+    position in its file, the header being 1; empty lines between records don't count. An empty field reads as null;
+    every other field comes back exactly as written. A column missing from a
+    file's header is null for that file, and fields beyond the header are left out.
     """
-    # No record has more fields than the line with the most commas in its file has.
-    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
-    lines = spark.read.options(lineSep=line_separator).text(paths)
-    width = max(len(columns), (lines.agg(F.max(commas)).first()[0] or 0) + 1)
-    positional = [f"_c{i}" for i in range(width)]
-    schema = ", ".join(f"{c} string" for c in positional)
-    raw = (
-        spark.read.schema(schema)
-        .options(header=False, multiLine=True, quote='"', escape='"', lineSep=line_separator,
-                 encoding=encoding, mode="PERMISSIVE", maxColumns=width + 1)
-        .csv(paths)
-    )
-    records = raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.monotonically_increasing_id().alias("record_id"),
-        F.array(*positional).alias("fields"),
-    )
-    # Records of one file are read in order by one task, so their ids are consecutive.
-    # Each file's header is resolved once into a permutation: for every target
-    # column, its 0-based position in that file (-1 when absent). The per-file
-    # table is small and joins back by broadcast; each record is then reordered
-    # with one array transform.
-    targets = F.array(*[F.lit(c) for c in columns])
-    headers = records.groupBy("path").agg(
-        F.min("record_id").alias("first_id"),
-        F.min_by("fields", "record_id").alias("header"),
-    ).select("path", "first_id",
-             F.transform(targets, lambda name: F.array_position("header", name).cast("int") - 1).alias("perm"))
-    numbered = records.join(headers, "path").withColumn(
-        "line_no", F.col("record_id") - F.col("first_id") + F.lit(1))
-    body = numbered.where(F.col("line_no") > 1)
-    ordered = F.transform("perm", lambda p: F.when(p >= 0, F.col("fields")[p]))
-    bound = body.select(extract_id_from_path(F.col("path")).alias("extract_id"), "line_no", ordered.alias("values"))
-    return bound.select("extract_id", "line_no",
-                        *[F.nullif(F.col("values")[i], F.lit("")).alias(c) for i, c in enumerate(columns)])
+    # Spark cuts files by the number of executor cores at the time. The files are read
+    # twice and must be cut alike, so the session keeps the present number.
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    lines = spark.read.options(lineSep=line_separator).text(paths).select(
+        F.col("_metadata.file_path").alias("name"), F.col("_metadata.file_block_start").alias("block"), "value")
+    if encoding.upper() != "UTF-8":
+        lines = lines.withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
+    return parse_lines(lines, columns, line_separator)
