@@ -8,7 +8,6 @@ type; otherwise it is rejected whole and its lines are set apart.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +32,8 @@ from statmart.schema import (
     REJECTION_TABLE,
     RELOADED_TABLE,
 )
-from statmart.session import checkpoint_root
 from statmart.sinks.tables import last_applied, read_published, replace_table, version_of
+from statmart.sources.csv_records import stored
 from statmart.sources.lake import read_extract_lines, read_observations, read_table
 from statmart.sources.url_source import extract_id_of, read_extract_urls
 
@@ -81,33 +80,41 @@ def ingest_observations(lines: DataFrame, rejected: DataFrame | None = None) ->
     return accepted_typed_lines(lines, rejected).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
 
 
-def report_rejections(lines: DataFrame, table: str = REJECTION_TABLE) -> int:
-    """Write every rejected extract with each failing column to ``table`` and log how many there are.
+def land(lines: DataFrame) -> DataFrame:
+    """The distinct lines with their failing cells, written once to shared storage.
 
-    The report reads only the ids and the eleven typed columns of the lines.
+    Verdict, quarantine and lake table all come from this copy, so the source is read once.
     """
-    rows = replace_table(cast_failure_report(lines), table)
-    log.warning("%d columns of rejected extracts fail their declared type; see table %s", rows, table)
-    return rows
+    return stored(mark_failures(distinct_lines(lines)), "landed_lines")
 
 
-def reported_rejections(spark: SparkSession, table: str = REJECTION_TABLE) -> DataFrame:
-    """Ids of the extracts that the last report named."""
-    return read_published(spark, table).select("extract_id").distinct()
+def report_rejections(landed: DataFrame, table: str = REJECTION_TABLE) -> DataFrame:
+    """Write every rejected extract with each failing column to ``table``; return the extracts' ids.
+
+    The report reads only the ids and failing cells of the landed lines.
+    """
+    rows = replace_table(failure_report(landed), table)
+    if rows:
+        log.warning("%d columns of rejected extracts fail their declared type; see table %s", rows, table)
+    return read_published(landed.sparkSession, table).select("extract_id").distinct()
 
 
-def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> int:
-    """Replace the lake table with the accepted lines and, when named, the quarantine table with
-    the lines of rejected extracts. Returns the lake rows written (verified by read-back).
+def load_landed(landed: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> DataFrame:
+    """Replace the lake table with the accepted ones of the landed lines; return these with their ids.
 
-    The verdict on the extracts is derived once, for the rejection report; the
-    two tables then take it from there.
+    When named, the quarantine table takes the lines of rejected extracts.
     """
-    report_rejections(lines)
-    rejected = reported_rejections(lines.sparkSession)
+    rejected = report_rejections(landed)
     if quarantine_table:
-        replace_table(quarantined_lines(lines, rejected), quarantine_table)
-    return replace_table(ingest_observations(lines, rejected).select(*EXTRACT_TEXT_COLUMNS), table)
+        replace_table(landed.join(rejected, "extract_id", "left_semi").drop("failures"), quarantine_table)
+    accepted = type_lines(landed.join(rejected, "extract_id", "left_anti")).select(*LINE_ID, *EXTRACT_TEXT_COLUMNS)
+    replace_table(accepted.select(*EXTRACT_TEXT_COLUMNS), table)
+    return accepted
+
+
+def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> DataFrame:
+    """Land ``lines`` and load them, see :func:`land` and :func:`load_landed`."""
+    return load_landed(land(lines), table, quarantine_table)
 
 
 def load_extract_files(spark: SparkSession, urls: list[str]) -> DataFrame:
@@ -121,9 +128,24 @@ def load_extract_files(spark: SparkSession, urls: list[str]) -> DataFrame:
     ids = [extract_id_of(url) for url in urls]
     if None in ids or len(set(ids)) < len(ids):
         raise ValueError("every extract URL must end in its own <extract_id>.csv")
-    lines = read_extract_urls(spark, urls)
-    load_lake(lines)
-    return ingest_observations(lines, reported_rejections(spark))
+    return load_lake(read_extract_urls(spark, urls))
+
+
+def load_full_export(spark: SparkSession, url: str, table: str = LAKE_TABLE) -> DataFrame:
+    """Replace the lake table with the records of one CSV file that holds everything; return the table.
+
+    The file may be larger than any machine's memory. Its columns are bound by its header, and
+    a record has the declared columns only. If it can't be read, or a cell fails its declared type, the job fails, naming the
+    failing columns, and the table stays as it was.
+    """
+    records = stored(mark_failures(read_extract_urls(spark, [url])), "landed_lines")
+    failing = failure_report(records).groupBy("column_name").agg(
+        F.sum("bad_cells").alias("bad_cells"), F.min("example").alias("example")).orderBy("column_name").collect()
+    if failing:
+        raise ValueError(f"{url} is rejected: " + "; ".join(
+            f"{r['bad_cells']} cells of {r['column_name']} fail their type, such as {r['example']!r}" for r in failing))
+    replace_table(type_lines(records).select(*OBSERVATION_NAMES), table)
+    return read_published(spark, table)
 
 
 def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -238,9 +260,7 @@ def eu_trend_vintages(lines: DataFrame) -> DataFrame:
              .withColumn("until", F.lead("since").over(revisions))
              .where("until IS NULL OR until > since")
              .groupBy(*EU_TREND_KEYS, "since", "until").agg(F.sum("OBS_VALUE").alias("value")))
-    folder = f"{checkpoint_root(lines.sparkSession)}/vintages/{uuid.uuid4().hex}"
-    spans.write.parquet(folder)
-    spans = lines.sparkSession.read.schema(spans.schema).parquet(folder)
+    spans = stored(spans, "vintages")
     # The last line of a series and period in a month starts a span, so the starts are all vintages.
     months = F.array(*[F.lit(r.since) for r in spans.select("since").distinct().orderBy("since").collect()])
     current = F.filter(months.cast("array<date>"), lambda month: (month >= F.col("since")) & (
@@ -302,9 +322,7 @@ def run_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the lake and quarantine tables from the landed lines; return the accepted lines."""
-    lines = read_extract_lines(spark, tables_dir)
-    load_lake(lines)
-    return ingest_observations(lines, reported_rejections(spark))
+    return load_lake(read_extract_lines(spark, tables_dir))
 
 
 def run_latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:

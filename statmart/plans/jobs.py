@@ -22,7 +22,7 @@ from statmart.plans.codelists import load_codelists, read_codelist_docs
 from statmart.plans.ingestion import load_lake
 from statmart.schema import CODELIST_TABLE, LAKE_TABLE, MART_TABLES, OBSERVATION_NAMES
 from statmart.session import input_tag
-from statmart.sinks.tables import is_published, read_published, replace_partitions, replace_table
+from statmart.sinks.tables import is_published, read_published, replace_partitions, replace_table, replace_tables
 from statmart.sources.lake import read_extract_lines, read_observations
 
 log = logging.getLogger("statmart.jobs")
@@ -100,14 +100,12 @@ def marts_from_partials(partials: DataFrame) -> tuple[dict[str, DataFrame], Data
 def _publish(marts: dict[str, DataFrame], shared: DataFrame, tables: dict[str, str]) -> list[tuple[str, str, int]]:
     shared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = []
-        for name, df in marts.items():
-            rows = replace_table(df, tables[name])
-            log.info("mart %s: %d rows written to %s", name, rows, tables[name])
-            written.append((name, tables[name], rows))
-        return written
+        rows = replace_tables({tables[name]: df for name, df in marts.items()})
     finally:
         shared.unpersist()
+    for name in marts:
+        log.info("mart %s: %d rows written to %s", name, rows[tables[name]], tables[name])
+    return [(name, tables[name], rows[tables[name]]) for name in marts]
 
 
 def publish_marts(obs: DataFrame, tables: dict[str, str] | None = None) -> list[tuple[str, str, int]]:
@@ -128,9 +126,10 @@ def full_refresh(spark: SparkSession, lines: DataFrame, docs: DataFrame) -> list
     Each step replaces whole tables, so a rerun after a stop at any point
     converges to the tables of an uninterrupted run.
     """
-    written = [(LAKE_TABLE, load_lake(lines, LAKE_TABLE, quarantine_table=None))]
-    written.append((CODELIST_TABLE, load_codelists(docs, CODELIST_TABLE)))
-    for _, table, rows in publish_marts(read_published(spark, LAKE_TABLE)):
+    load_lake(lines, LAKE_TABLE, quarantine_table=None)
+    lake = read_published(spark, LAKE_TABLE)
+    written = [(LAKE_TABLE, lake.count()), (CODELIST_TABLE, load_codelists(docs, CODELIST_TABLE))]
+    for _, table, rows in publish_marts(lake):
         written.append((table, rows))
     return written
 

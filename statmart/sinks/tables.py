@@ -2,42 +2,54 @@
 
 A table is replaced in three steps:
 
-1. **write** the new contents as Parquet into a fresh version folder under
-   ``<warehouse>/statmart/<table>/``, counting rows on the executors with
-   ``DataFrame.observe`` while writing;
-2. **audit** by reading the folder back and comparing its row count with the
-   observed count;
-3. **publish** by adding one small pointer file that names the current folder
+1. **write** the new contents as Parquet into a folder that no readable version
+   uses, counting and hashing the rows on the executors with ``DataFrame.observe``
+   while writing;
+2. **audit** by reading the folder back and comparing its rows with these figures;
+3. **publish** by one small pointer file that names the current folder
    (or, for a partitioned table, the folder of every partition), then pointing
    the catalog table at it. Readers see either the old or the new version,
-   never a partial one.
+   never a partial one. One pointer can publish several tables in one step.
 
 The pointer files live beside the data, so a table outlasts the session that
 published it: :func:`read_published` and :func:`is_published` enter it in the
 catalog of any session that shares the storage. A table has one writer at a time.
 
-A failed or short write leaves the published table untouched; a new attempt
-writes a new folder. After the last failed attempt the error is raised.
-Earlier versions are kept on storage; removing them is a retention task of the
-operator of the warehouse, not of a job.
+A table that is replaced whole has a few folders, which its versions use in turn, as its
+pointers do. So storage doesn't grow with the number of publications, and a reader of the
+current version, or of an earlier one that is kept, isn't disturbed by the next. Updates of
+single partitions write new folders; removing those that are no longer in use is a retention task
+of the operator of the warehouse.
+
+A failed or short write leaves the published table untouched. After the last failed attempt the error is raised.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statmart.session import warehouse_root
 
 log = logging.getLogger("statmart.sinks")
 
-POINTER_COLUMNS = ("version bigint, location string, columns array<struct<name: string, type: string>>, "
-                   "partition_by string, partitions map<string, string>, applied string")
+COLUMN_LIST = "array<struct<name: string, type: string>>"
+POINTER_COLUMNS = (f"table_name string, version bigint, location string, columns {COLUMN_LIST}, partition_by string, "
+                   "partitions map<string, string>, applied string, label string, turn bigint, "
+                   f"kept array<struct<label: string, location: string, columns: {COLUMN_LIST}>>")
+#: Folder, beside the tables, of pointers that publish several tables.
+SHARED_POINTERS = "_together"
+#: Versions of a table that stay readable, the current one included, unless a job asks for more.
+KEPT_VERSIONS = 2
+#: Pointer files are written to so many folders in turn; all but the newest are out of use.
+POINTER_FOLDERS = 4
 VERSION_PROPERTY = "statmart.version"
 
 
@@ -59,14 +71,17 @@ def _columns(df: DataFrame) -> list[tuple[str, str]]:
 
 
 def _pointer(spark: SparkSession, table: str) -> Row | None:
-    """The newest pointer of a table, or None when it was never published."""
+    """The newest pointer of a table, its own or one shared with other tables; None when it was never published."""
+    root = f"{warehouse_root(spark)}/statmart"
     try:
-        pointers = spark.read.schema(POINTER_COLUMNS).json(f"{table_root(spark, table)}/pointers")
+        # A pointer that is out of use can be written over while this one is read.
+        pointers = spark.read.schema(POINTER_COLUMNS).options(recursiveFileLookup=True, ignoreMissingFiles=True).json(
+            f"{root}/{{{table}/pointers,{SHARED_POINTERS}}}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return pointers.orderBy(F.desc("version")).first()
+    return pointers.where(F.coalesce("table_name", F.lit(table)) == table).orderBy(F.desc("version")).first()
 
 
 def _enter(spark: SparkSession, table: str, pointer: Row, changed: set[str] | None = None) -> None:
@@ -108,19 +123,29 @@ def _enter(spark: SparkSession, table: str, pointer: Row, changed: set[str] | No
     spark.sql(f"REFRESH TABLE {quoted}")
 
 
-def _publish(df: DataFrame, table: str, location: str, partition_by: str | None = None,
-             partitions: dict[str, str] | None = None, changed: set[str] | None = None,
-             applied: str | None = None) -> None:
-    """Add the pointer that makes ``location`` current (one file, so one step), then update the catalog."""
-    spark = df.sparkSession
-    before = _pointer(spark, table)
-    version = before["version"] + 1 if before else 1
-    if before is None or not _is_entered(spark, table, before):
-        changed = None
-    pointer = spark.createDataFrame([(version, location, _columns(df), partition_by, partitions, applied)],
-                                    POINTER_COLUMNS)
-    pointer.coalesce(1).write.mode("append").json(f"{table_root(spark, table)}/pointers")
-    _enter(spark, table, pointer.first(), changed)
+def _publish(spark: SparkSession, pointers: dict[str, dict], changed: set[str] | None = None) -> None:
+    """Make new versions current with one pointer file, so in one step, then update the catalog.
+
+    ``pointers`` has the location, columns and other fields of each table's new version.
+    """
+    before = {table: _pointer(spark, table) for table in pointers}
+    turn = 1 + max((b["turn"] or 0 for b in before.values() if b), default=0)
+    rows = []
+    for table, fields in pointers.items():
+        old = before[table]
+        fields = {"table_name": table, "version": old["version"] + 1 if old else 1,
+                  "turn": turn if len(pointers) > 1 else old and old["turn"]} | fields
+        rows.append(tuple(fields.get(name) for name in spark.createDataFrame([], POINTER_COLUMNS).columns))
+    entered = {table: b is not None and _is_entered(spark, table, b) for table, b in before.items()}
+    written = spark.createDataFrame(rows, POINTER_COLUMNS)
+    if len(pointers) > 1:
+        group = hashlib.sha256("\n".join(sorted(pointers)).encode()).hexdigest()[:16]
+        folder = f"{warehouse_root(spark)}/statmart/{SHARED_POINTERS}/{group}/{turn % POINTER_FOLDERS}"
+    else:
+        folder = f"{table_root(spark, *pointers)}/pointers/{rows[0][1] % POINTER_FOLDERS}"
+    written.coalesce(1).write.mode("overwrite").json(folder)
+    for row in written.collect():
+        _enter(spark, row["table_name"], row, changed if entered[row["table_name"]] else None)
 
 
 def _is_entered(spark: SparkSession, table: str, pointer: Row) -> bool:
@@ -152,44 +177,106 @@ def last_applied(spark: SparkSession, table: str) -> str | None:
     return pointer["applied"] if pointer else None
 
 
-def write_verified(df: DataFrame, location: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as Parquet to a new ``location`` and check the row count read back."""
+def _figures(df: DataFrame) -> list[Column]:
+    """Number of rows, and a digest that changes with any cell but not with the rows' order."""
+    cells = [F.to_json(f.name) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in df.schema]
+    row = F.xxhash64(*cells, *[cell.isNull() for cell in cells])
+    return [F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(38,0)")).alias("digest")]
+
+
+def check_written(spark: SparkSession, schema: StructType, location: str, expected: dict) -> None:
+    """Read ``location`` back and compare it with the figures taken while writing."""
+    stored = spark.read.schema(schema).parquet(location).select(*[f"`{name}`" for name in schema.names])
+    found = stored.agg(*_figures(stored)).first().asDict()
+    if found["rows"] != expected["rows"]:
+        raise WriteVerificationError(f"{location}: wrote {expected['rows']} rows, read back {found['rows']}")
+    if found["digest"] != expected["digest"]:
+        raise WriteVerificationError(f"{location}: the rows read back differ from those written")
+
+
+def write_verified(df: DataFrame, location: str, partition_by: list[str] | None = None, reuse: bool = False) -> int:
+    """Write ``df`` as Parquet to ``location`` and check the rows read back.
+
+    The location must be new, unless ``reuse`` allows to write over an out-of-use version.
+    """
     observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("errorifexists").format("parquet")
+    observed = df.observe(observation, *_figures(df))
+    writer = observed.write.mode("overwrite" if reuse else "errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    written = int(observation.get["rows"])
-    read_back = df.sparkSession.read.schema(df.schema).parquet(location).count()
-    if read_back != written:
-        raise WriteVerificationError(f"{location}: wrote {written} rows, read back {read_back}")
-    return written
+    writer.option("partitionOverwriteMode", "static").save(location)
+    written = observation.get
+    check_written(df.sparkSession, df.schema, location, written)
+    return int(written["rows"])
+
+
+def _versions(pointer: Row | None) -> list[Row]:
+    """Readable versions of a table, the current one first."""
+    return [pointer, *(pointer["kept"] or [])] if pointer else []
 
 
-def replace_table(df: DataFrame, table: str, attempts: int = 3, applied: str | None = None) -> int:
-    """Replace catalog table ``table`` with ``df``; returns the number of rows written.
+def replace_tables(frames: dict[str, DataFrame], attempts: int = 3, applied: str | None = None,
+                   label: str | None = None, keep: int = KEPT_VERSIONS) -> dict[str, int]:
+    """Replace several catalog tables in one step; returns the number of rows written to each.
 
-    Up to ``attempts`` tries, each into a fresh version folder; the catalog
-    points to the new folder only after its row count is verified. ``applied``
-    names the change that this version makes (see :func:`last_applied`), so a
-    job that adds to a table can tell after a stop whether it already did.
+    Up to ``attempts`` tries for each table; readers get the new versions only after
+    all of them are verified. ``applied`` names the change that these versions make (see :func:`last_applied`), so a
+    job that adds to a table can tell after a stop whether it already did. The ``keep`` latest
+    versions stay readable; a version replaces an earlier one of the same ``label``.
     """
-    spark = df.sparkSession
-    root = table_root(spark, table)
-    last_error: Exception | None = None
-    for attempt in range(1, attempts + 1):
-        location = f"{root}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        try:
-            rows = write_verified(df, location)
-        except Exception as error:  # retried below, raised after the last attempt
-            last_error = error
-            log.warning("writing %s failed (attempt %d of %d): %s", table, attempt, attempts, error)
-            continue
-        _publish(df, table, location, applied=applied)
-        log.info("replaced table %s with %d rows at %s", table, rows, location)
-        return rows
-    raise RuntimeError(f"giving up on table {table} after {attempts} attempts") from last_error
+    spark = next(iter(frames.values())).sparkSession
+    pointers, rows = {}, {}
+    for table, df in frames.items():
+        versions = _versions(_pointer(spark, table))[:keep]
+        in_use = {version["location"] for version in versions}
+        location = next(x for i in range(keep + 1) if (x := f"{table_root(spark, table)}/slot-{i}") not in in_use)
+        last_error: Exception | None = None
+        for attempt in range(1, attempts + 1):
+            try:
+                rows[table] = write_verified(df, location, reuse=True)
+                break
+            except Exception as error:  # retried, raised after the last attempt
+                last_error = error
+                log.warning("writing %s failed (attempt %d of %d): %s", table, attempt, attempts, error)
+        else:
+            raise RuntimeError(f"giving up on table {table} after {attempts} attempts") from last_error
+        kept = [(v["label"], v["location"], v["columns"]) for v in versions if label is None or v["label"] != label]
+        pointers[table] = {"location": location, "columns": _columns(df), "applied": applied, "label": label,
+                           "kept": kept[:keep - 1]}
+    _publish(spark, pointers)
+    for table, n in rows.items():
+        log.info("replaced table %s with %d rows at %s", table, n, pointers[table]["location"])
+    return rows
+
+
+def replace_table(df: DataFrame, table: str, attempts: int = 3, applied: str | None = None,
+                  label: str | None = None, keep: int = KEPT_VERSIONS) -> int:
+    """Replace catalog table ``table`` with ``df``, see :func:`replace_tables`; returns the number of rows written."""
+    return replace_tables({table: df}, attempts, applied, label, keep)[table]
+
+
+def kept_versions(spark: SparkSession, table: str) -> list[str | None]:
+    """Labels of the readable versions of a table, the current one first."""
+    return [version["label"] for version in _versions(_pointer(spark, table))]
+
+
+def read_version(spark: SparkSession, table: str, label: str) -> DataFrame:
+    """A kept version of a table by its label, whichever session published it."""
+    for version in _versions(_pointer(spark, table)):
+        if version["label"] == label:
+            schema = ", ".join(f"`{c['name']}` {c['type']}" for c in version["columns"])
+            return spark.read.schema(schema).parquet(version["location"])
+    raise ValueError(f"table {table} keeps no version {label}")
+
+
+def restore_version(spark: SparkSession, table: str, label: str) -> None:
+    """Make a kept version of a table the current one again; the others stay readable."""
+    versions = _versions(_pointer(spark, table))
+    wanted = next((version for version in versions if version["label"] == label), None)
+    if wanted is None:
+        raise ValueError(f"table {table} keeps no version {label}")
+    others = [(v["label"], v["location"], v["columns"]) for v in versions if v is not wanted]
+    _publish(spark, {table: {"location": wanted["location"], "columns": wanted["columns"], "label": label, "kept": others}})
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
@@ -232,7 +319,8 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, attempts:
         for value in {str(v) for v in owned or []} - written:
             partitions.pop(value, None)
         partitions |= {value: f"{location}/{partition_col}={value}" for value in written}
-        _publish(df, table, location, partition_col, partitions, written)
+        _publish(spark, {table: {"location": location, "columns": _columns(df), "partition_by": partition_col,
+                                 "partitions": partitions}}, written)
         log.info("replaced %d partitions of %s with %d rows at %s", len(written), table, rows, location)
         return rows
     raise RuntimeError(f"giving up on table {table} after {attempts} attempts") from last_error

@@ -41,7 +41,7 @@ def test_failed_write_leaves_table_as_it_was(spark, small_dir, monkeypatch):
     sink.replace_table(marts.eu_trend(obs), "replace_probe")
     before = _rows(spark.table("replace_probe"))
 
-    def broken(df, location, partition_by=None):
+    def broken(df, location, partition_by=None, reuse=False):
         raise sink.WriteVerificationError("simulated short write")
 
     monkeypatch.setattr(sink, "write_verified", broken)
