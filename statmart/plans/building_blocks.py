@@ -8,12 +8,12 @@ Writes go through the verified table replacement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.text import without_null_spellings
 from statmart.functions.values import share_pct
-from statmart.operators.aggregate import present_rows, total_by
+from statmart.operators.aggregate import present_rows, total_by, window_total
 from statmart.operators.typing import distinct_lines, type_lines
 from statmart.plans.codelists import INGEST_CODELISTS_SQL, read_codelist_docs
 from statmart.plans.ingestion import TYPED_LINES_SQL
@@ -98,13 +98,12 @@ def run_grouped_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_period_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grouped sums summed again to one total per period and unit."""
     parts = channel_parts(read_observations(spark, tables_dir))
-    return parts.groupBy("TIME_PERIOD", "UNIT_MEASURE").agg(F.sum("channel_value").alias("total_value"))
+    return total_by(parts, ["TIME_PERIOD", "UNIT_MEASURE"], "channel_value")
 
 
 def attach_total(parts: DataFrame) -> DataFrame:
     """Each part with its period and unit total, by a window rather than a join back."""
-    within = Window.partitionBy("TIME_PERIOD", "UNIT_MEASURE")
-    return parts.withColumn("total_value", F.sum("channel_value").over(within))
+    return parts.withColumn("total_value", window_total("channel_value", ["TIME_PERIOD", "UNIT_MEASURE"], "INTTN_CHNNL"))
 
 
 def run_attach_total(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def disclosure_audit(obs: DataFrame) -> DataFrame:
     """
     hashes = {"series": F.xxhash64("KEY"), "series_check": F.xxhash64(F.lit("check"), F.col("KEY"))}
     withheld = F.coalesce(F.col("CONF_STATUS").isin(WITHHELD_STATUS), F.lit(False))
-    measures = {"withheld": F.max(withheld)}
+    measures = {"withheld": (F.max, withheld)}
     for name, value in hashes.items():
-        measures |= {name: F.min(value), f"{name}_max": F.max(value)}
+        measures |= {name: (F.min, value), f"{name}_max": (F.max, value)}
     found = mart_partials(obs, measures=measures).where(
         "withheld AND series = series_max AND series_check = series_check_max")
     named = found.join(obs.where(withheld).select("KEY").distinct().withColumns(hashes), list(hashes))

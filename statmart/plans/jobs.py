@@ -9,13 +9,21 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmart.functions.values import share_pct
-from statmart.operators.aggregate import present_rows
+from statmart.operators.aggregate import (
+    exact_totals,
+    merge_parts,
+    present_rows,
+    sums_of_parts,
+    window_total,
+    with_parts,
+)
 from statmart.operators.revisions import PAIR, REVISION_ORDER, latest_per_pair, part_name, upsert_lake, year_part
 from statmart.operators.typing import distinct_lines, type_lines
 from statmart.plans.codelists import load_codelists, read_codelist_docs
@@ -45,20 +53,23 @@ def grouping_id_of(keys: list[str]) -> int:
 
 
 def mart_partials(obs: DataFrame, extra_keys: list[str] | None = None,
-                  measures: dict[str, Column] | None = None) -> DataFrame:
+                  measures: dict[str, tuple[Callable[[Column | str], Column], Column]] | None = None) -> DataFrame:
     """Partial sums of all four marts in one aggregation over four grouping sets.
 
     One scan reads the six key columns and the measure once and shuffles only
     partial sums; ``gid`` tells the grouping sets apart (a null key inside a
     set is a real null member). ``extra_keys`` are added to every set, to keep
     separate partial sums per, say, lake partition; being in every set, they
-    leave ``gid`` unchanged. ``measures`` are further aggregates by name.
+    leave ``gid`` unchanged. ``measures`` are further minima or maxima by name, each as the
+    aggregate function and its column.
     """
-    extra = list(extra_keys or [])
-    sets = [extra + MART_KEYS[m] for m in MART_KEYS]
-    return present_rows(obs).groupingSets(sets, *extra, *_ALL_KEYS).agg(
-        F.sum("OBS_VALUE").alias("total_value"), F.grouping_id().alias("gid"),
-        *[measure.alias(name) for name, measure in (measures or {}).items()])
+    extra, measures = list(extra_keys or []), measures or {}
+    sets = [[*extra, "_range", *MART_KEYS[m]] for m in MART_KEYS]
+    sums = with_parts(present_rows(obs), "OBS_VALUE").groupingSets(sets, *extra, "_range", *_ALL_KEYS).agg(
+        *sums_of_parts(), F.grouping_id().alias("gid"),
+        *[function(column).alias(name) for name, (function, column) in measures.items()])
+    return merge_parts(sums, [*extra, *_ALL_KEYS, "gid"], "total_value",
+                       *[function(name).alias(name) for name, (function, _) in measures.items()])
 
 
 def split_marts(shared: DataFrame) -> dict[str, DataFrame]:
@@ -72,10 +83,9 @@ def split_marts(shared: DataFrame) -> dict[str, DataFrame]:
         if name in SHARE_VALUE:
             value = SHARE_VALUE[name]
             part = part.where(F.col("TIME_PERIOD").isNotNull() & F.col("UNIT_MEASURE").isNotNull())
-            within = Window.partitionBy("TIME_PERIOD", "UNIT_MEASURE")
             marts[name] = part.select(
                 *keys, F.col("total_value").alias(value),
-                F.sum("total_value").over(within).alias("total_value"),
+                window_total("total_value", ["TIME_PERIOD", "UNIT_MEASURE"], keys[-1]).alias("total_value"),
             ).withColumn("share_pct", share_pct(value, "total_value"))
         else:
             marts[name] = part.select(*keys, "total_value")
@@ -93,7 +103,7 @@ def compute_marts(obs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
 
 def marts_from_partials(partials: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """The four marts from partial sums per partition: a small aggregation over the partials."""
-    shared = partials.groupBy("gid", *_ALL_KEYS).agg(F.sum("total_value").alias("total_value"))
+    shared = exact_totals(partials, ["gid", *_ALL_KEYS], "total_value", "total_value")
     return split_marts(shared), shared
 
 
