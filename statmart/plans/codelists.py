@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statmart.plans.marts import top_countries
@@ -61,6 +61,22 @@ def codelist_labels(docs: DataFrame) -> DataFrame:
                       F.col("pick.doc_id").alias("doc_id"))
 
 
+def codelist_history(docs: DataFrame) -> DataFrame:
+    """Every description a code has had, with the time from which and until which it applied.
+
+    Successive documents with the same description are one version, and a description that returns is a new one. Of
+    documents published at the same time the one with the greatest doc_id counts.
+    """
+    entries = codelist_entries(docs, ("published_at",)).where(F.col("description").isNotNull())
+    described = entries.groupBy("column_name", "code", "published_at").agg(
+        F.max_by("description", F.struct(F.col("doc_id"), -F.col("entry_no"))).alias("description"))
+    times = Window.partitionBy("column_name", "code").orderBy("published_at")
+    changes = described.withColumn("before", F.lag("description").over(times)).where(
+        ~F.col("description").eqNullSafe(F.col("before")))
+    return changes.select("column_name", "code", F.row_number().over(times).cast("long").alias("version_no"), "description",
+                          F.col("published_at").alias("valid_from"), F.lead("published_at").over(times).alias("valid_to"))
+
+
 def codelist_conflicts(docs: DataFrame) -> DataFrame:
     """Codes with more than one distinct non-null description, listed in code-point order."""
     entries = codelist_entries(docs).where(F.col("description").isNotNull())
@@ -107,6 +123,10 @@ def run_ingest_codelists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codelist_entries(docs)
 
 
+def run_codelist_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codelist_history(read_codelist_docs(spark, tables_dir))
+
+
 def run_codelist_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codelist_labels(read_codelist_docs(spark, tables_dir))
 
@@ -160,6 +180,16 @@ WHERE description IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY column_name, code ORDER BY published_at DESC, doc_id DESC, entry_no) = 1
 """
 
+CODELIST_HISTORY_SQL = f"""
+WITH d AS (SELECT column_name, code, published_at, description FROM ({_ACCEPTED_ENTRIES_SQL}) a WHERE description IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY column_name, code, published_at ORDER BY doc_id DESC, entry_no) = 1),
+c AS (SELECT * FROM d QUALIFY description IS DISTINCT FROM
+        lag(description) OVER (PARTITION BY column_name, code ORDER BY published_at))
+SELECT column_name, code, row_number() OVER w AS version_no, description, published_at AS valid_from,
+       lead(published_at) OVER w AS valid_to
+FROM c WINDOW w AS (PARTITION BY column_name, code ORDER BY published_at)
+"""
+
 CODELIST_CONFLICTS_SQL = f"""
 SELECT column_name, code, count(DISTINCT description) AS n_descriptions,
        list_sort(list(DISTINCT description)) AS descriptions

@@ -25,8 +25,11 @@ from statmart.operators.typing import (
 )
 from statmart.plans.marts import EU_TREND_KEYS, eu_trend
 from statmart.schema import (
+    DOUBLE_COLUMNS,
     EXTRACT_TEXT_COLUMNS,
     LAKE_TABLE,
+    LONG_COLUMNS,
+    NULL_SPELLINGS,
     OBSERVATION_NAMES,
     QUARANTINE_TABLE,
     REJECTION_TABLE,
@@ -360,7 +363,7 @@ def run_late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over views named after the stored tables.
 def _typed_lines_sql() -> str:
     """Distinct lines with missing-value spellings removed, typed, and a failure count."""
-    from statmart.schema import DECLARED_TYPES, DOUBLE_COLUMNS, LONG_COLUMNS, NULL_SPELLINGS
+    from statmart.schema import DECLARED_TYPES
 
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_SPELLINGS)
     double_re = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|Infinity)"
@@ -445,7 +448,6 @@ WHERE b.v IS NULL OR a.v IS NULL OR abs(a.v - b.v) > 1e-9 * greatest(abs(a.v), a
 def _failing_cells_sql() -> str:
     """One row per failing cell of the distinct lines, by the same rules as ``type_lines``."""
     from statmart.operators.typing import CHECKED_COLUMNS
-    from statmart.schema import DOUBLE_COLUMNS, NULL_SPELLINGS
 
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_SPELLINGS)
     double_re = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|Infinity)"
@@ -483,6 +485,16 @@ SELECT vintage, TIME_PERIOD, TYP_TRNSCTN, UNIT_MEASURE, sum(OBS_VALUE) AS total_
 FROM c WHERE OBS_VALUE IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
+def _loaded_export_sql() -> str:
+    spellings = ", ".join(f"'{s}'" for s in NULL_SPELLINGS)
+    columns = [c if c in LONG_COLUMNS else f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" if c in DOUBLE_COLUMNS
+               else f"CASE WHEN {c} NOT IN ({spellings}) THEN {c} END AS {c}" for c in OBSERVATION_NAMES]
+    return f"SELECT {', '.join(columns)} FROM observations"
+
+
+# What loading an export of all observations gives.
+LOADED_EXPORT_SQL = _loaded_export_sql()
+
 EXTRACT_RECONCILIATION_SQL = """
 WITH l AS (SELECT extract_id, count(DISTINCT line_no) AS landed_lines, count(*) AS landing_rows
            FROM extract_lines GROUP BY 1)

@@ -12,6 +12,7 @@ from statmart.plans import codelists as C
 CASES = [
     (C.run_ingest_codelists, C.INGEST_CODELISTS_SQL),
     (C.run_codelist_labels, C.CODELIST_LABELS_SQL),
+    (C.run_codelist_history, C.CODELIST_HISTORY_SQL),
     (C.run_codelist_conflicts, C.CODELIST_CONFLICTS_SQL),
     (C.run_unknown_codes, C.UNKNOWN_CODES_SQL),
 ]

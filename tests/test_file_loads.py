@@ -40,6 +40,27 @@ def test_extract_files_to_lake(spark, tmp_path):
     assert sink.read_published(spark, LAKE_TABLE).count() == 3
 
 
+def test_rejected_export_leaves_the_lake(spark, tmp_path):
+    good = write_extract(tmp_path, "1", {}, {"KEY": "s2"})
+    assert ingestion.load_full_export(spark, good).count() == 2
+    for bad, error in ((write_extract(tmp_path, "2", {"UNIT_MULT": "broken"}), "UNIT_MULT"), (f"file://{tmp_path}/404.csv", "404.csv")):
+        with pytest.raises(Exception, match=error):
+            ingestion.load_full_export(spark, bad)
+    assert sorted(r.KEY for r in sink.read_published(spark, LAKE_TABLE).collect()) == ["s1", "s2"]
+
+
+def test_a_load_reads_its_source_once(spark, small_dir):
+    lines, read = read_extract_lines(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    ingestion.load_lake(lines.mapInArrow(counted, lines.schema))
+    assert read.value == lines.count()
+
+
 def test_codelist_files_to_table(spark, tmp_path):
     (tmp_path / "7.json").write_text('{"A": [{"code": "x", "code": "y", "description": "ö"}]}', encoding="utf-8")
     (tmp_path / "8.json").write_text('{"A": []} {"B": []}')
