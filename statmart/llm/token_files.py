@@ -1,7 +1,7 @@
 """Token ids of a corpus in files of 64-bit words, in the order of the documents' keys.
 
-The files are Parquet, one row per block. A block holds the ids of some whole
-documents, packed by Simple-8b: four bits of each word say how many ids it
+The files are Parquet, one row per block. A block knows how many ids its part of
+the files holds before it. It has the ids of some whole documents, packed by Simple-8b: four bits of each word say how many ids it
 holds and how wide they are, the other 60 bits hold them. A block also has its
 documents' keys and where each begins, so it is decoded at once with array
 operations and any document can be cut out.
@@ -30,7 +30,7 @@ KEPT_PIECES = 1_000_000
 #: Selector k packs COUNTS[k] ids of WIDTHS[k] bits; the last one is the escape for a single wide value.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
-BLOCK_SCHEMA = "part int, block int, keys array<long>, starts array<long>, n_ids long, words binary"
+BLOCK_SCHEMA = "part int, before long, keys array<long>, starts array<long>, n_ids long, words binary"
 
 
 def pack(values: np.ndarray) -> np.ndarray:
@@ -92,7 +92,7 @@ def new_encoder(tokenizer: str) -> PieceEncoder:
 def block_writer(tokenizer) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(key, text) rows in order to blocks."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = encoder_of(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = encoder_of(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, last, ids in encoded(batch, 1, encoder):
                 lengths = np.array([len(x) + 1 for x in ids])
@@ -102,11 +102,11 @@ def block_writer(tokenizer) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 text_ids[ends - 1] = False
                 values[text_ids] = np.concatenate(ids)
                 yield pa.RecordBatch.from_pylist([{
-                    "part": part, "block": block, "keys": batch.column(0).slice(first, last - first).to_pylist(),
+                    "part": part, "before": before, "keys": batch.column(0).slice(first, last - first).to_pylist(),
                     "starts": (ends - lengths).tolist(), "n_ids": len(values), "words": pack(values).tobytes()}],
-                    schema=pa.schema([("part", pa.int32()), ("block", pa.int32()), ("keys", pa.list_(pa.int64())),
+                    schema=pa.schema([("part", pa.int32()), ("before", pa.int64()), ("keys", pa.list_(pa.int64())),
                                       ("starts", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("words", pa.binary())]))
-                block += 1
+                before += len(values)
     return write
 
 
@@ -130,10 +130,7 @@ def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))  # one row per written partition
-    inside = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("block_start"))
-    return (blocks.join(starts, ["part", "block"]).join(F.broadcast(parts), "part")
-            .withColumn("start", F.col("part_start") + F.col("block_start")))
+    return blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("before"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
