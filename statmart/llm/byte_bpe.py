@@ -45,18 +45,40 @@ def parse_ranks(lines: Iterable[str]) -> dict[bytes, int]:
 
 
 class Transducer:
+    """Steps between numbered states, for tokens named by their ranks.
+
+    A state is a token that is certain and the open positions after it, the
+    earliest first: each the trie node of the bytes read since and the tokens
+    up to there. Numbers are multiples of 256, so that a state plus a byte is
+    the key of a step.
+    """
+
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.nodes: dict[int, int] = {}  # node * 256 + byte: the node after it
+        self.token_at, self.goes_on = [None], [True]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                self.goes_on[node] = True
+                key = node << 8 | byte
+                node = self.nodes.setdefault(key, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(None)
+                    self.goes_on.append(False)
+            self.token_at[node] = rank
         self.follows = lru_cache(1 << 18)(self._follows)
         self.first_pieces = lru_cache(None)(lambda token: self.edges(token, 0))
         self.last_pieces = lru_cache(None)(lambda token: self.edges(token, -1))
         self.forget()
 
     def forget(self) -> None:
-        self.states: dict[tuple, dict] = {}
-        self.steps = 0
-        self.start = self.state(((b"", ()),), b"")
+        self.numbers: dict[tuple, int] = {}
+        self.states: list[tuple] = []
+        self.steps: dict[int, int] = {}  # the next state, plus one if tokens are put out
+        self.sure: dict[int, tuple[int, ...]] = {}
+        self.start = self.number((None, 0, ()))
 
     def merge(self, data: bytes) -> list[bytes]:
         """Tokens of a few bytes, by joining the pair with the lowest rank until none is left."""
@@ -83,11 +105,12 @@ class Transducer:
             parts[at:at + 2], reached = [parts[at] + parts[at + 1]], rank
         return [*out, (token, NEVER)]
 
-    def _follows(self, before: bytes, token: bytes) -> bool:
+    def _follows(self, before: int | None, after: int) -> bool:
         """Whether merging leaves both tokens whole: no pair across the border is ever the next to be joined."""
-        left, right = self.last_pieces(before) if before else [], self.first_pieces(token)
+        first_token, token = self.tokens.get(before, b""), self.tokens[after]
+        left, right = self.last_pieces(first_token) if first_token else [], self.first_pieces(token)
         if left is None or right is None:
-            return self.merge(before + token) == ([before, token] if before else [token])
+            return self.merge(first_token + token) == ([first_token, token] if first_token else [token])
         i = j = 0
         while i < len(left) and j < len(right):
             (last, last_end), (first, first_end) = left[i], right[j]
@@ -97,46 +120,59 @@ class Transducer:
             i, j = i + (last_end <= first_end), j + (first_end <= last_end)
         return True
 
-    def state(self, open_at: tuple, before: bytes) -> dict:
-        """State of open positions, each as (bytes read since, tokens up to there), after the token ``before``.
-
-        Integer keys are the steps made so far; "rest" has the tokens put out if the text ends here.
-        """
-        key = (open_at, before)
-        found = self.states.get(key)
+    def number(self, state: tuple) -> int:
+        """Number of a state (certain token, node, tokens, node, tokens, ...)."""
+        found = self.numbers.get(state)
         if found is None:
-            found = self.states[key] = {"key": key, "rest": [self.ranks[t] for t in open_at[-1][1]]}
+            found = self.numbers[state] = len(self.states) << 8
+            self.states.append(state)
         return found
 
-    def step(self, state: dict, byte: int) -> tuple[dict, list[int]]:
-        open_at, before = state["key"]
-        grown = [(since + bytes([byte]), tokens) for since, tokens in open_at]
-        # The longest open position comes first; exactly one gives the last token.
-        last = next(tokens + (token,) for token, tokens in grown if token in self.ranks
-                    and self.follows(tokens[-1] if tokens else before, token))
-        live = [(since, tokens) for since, tokens in grown if since in self.prefixes] + [(b"", last)]
-        chains = [tokens for _, tokens in live]
-        low, high, sure = min(chains), max(chains), 0  # what these two share, all share
+    def step(self, number: int, byte: int) -> int:
+        state = self.states[number >> 8]
+        before, last, live = state[0], None, []
+        for at in range(1, len(state), 2):
+            node = self.nodes.get(state[at] << 8 | byte)
+            if node is None:
+                continue
+            chain = state[at + 1]
+            if last is None:  # exactly one open position gives the last token
+                token = self.token_at[node]
+                if token is not None and self.follows(chain[-1] if chain else before, token):
+                    last = (*chain, token)
+            if self.goes_on[node]:
+                live += node, chain
+        live += 0, last
+        chains, sure = live[1::2], 0
+        low, high = min(chains), max(chains)  # what these two share, all share
         while sure < len(low) and low[sure] == high[sure]:
             sure += 1
         if sure:
-            before, live = last[sure - 1], [(since, tokens[sure:]) for since, tokens in live]
-        if all(tokens for _, tokens in live):  # no token can begin right after it any more
-            before = b""
-        made = state[byte] = (self.state(tuple(live), before), [self.ranks[t] for t in last[:sure]])
-        self.steps += 1
+            before, live[1::2] = last[sure - 1], [chain[sure:] for chain in chains]
+        if len(low) > sure:  # no token can begin right after it any more
+            before = None
+        made = self.number((before, *live))
+        if sure:
+            self.sure[number | byte] = last[:sure]
+            made += 1
+        self.steps[number | byte] = made
         return made
 
     def encode(self, data: bytes) -> list[int]:
         """Ids of the bytes of one split."""
-        if self.steps > KEPT_STEPS:
+        if len(self.steps) > KEPT_STEPS:
             self.forget()
-        state, out = self.start, []
+        state, out, steps = self.start, [], self.steps
         for byte in data:
-            state, sure = state.get(byte) or self.step(state, byte)
-            if sure:
-                out += sure
-        return out + state["rest"]
+            made = steps.get(state | byte)
+            if made is None:
+                made = self.step(state, byte)
+            if made & 1:
+                out += self.sure[state | byte]
+                made -= 1
+            state = made
+        out += self.states[state >> 8][-1]
+        return out
 
 
 class Encoder(PieceEncoder):
