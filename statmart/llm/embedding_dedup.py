@@ -3,11 +3,12 @@
 Vectors of one label are dealt to overlapping clusters. Each cluster's task
 links its vectors to near ones, leaving out a neighbour that another one
 already covers, and the lists a vector gets in several clusters are joined.
-Every vector is then searched from its cluster's medoid: greedily towards the
-vector, and once within range outwards through all that is still near. What is
-found counts only with an exact cosine at or above the limit. The result's
-recall is audited against a comparison of some vectors with all others, and if
-it is too low the clusters overlap more.
+Every vector is then searched from its cluster's medoid and some rows spread
+over the cluster: greedily towards the vector, and once within range outwards
+through all that is still near. What is found counts only with an exact cosine
+at or above the limit. The result's recall is audited on vectors that have
+links, as a comparison with all others shows. If it is too low the clusters
+overlap more, and if that doesn't help, every pair of a label is compared.
 
 Equal vectors form a class of which one is compared. Clusters that are too
 large for one task are cut into blocks, and all pairs of blocks are searched.
@@ -25,14 +26,22 @@ from pyspark.sql import functions as F
 from statmart.llm.components import connected_components
 from statmart.llm.shared import read_table, stage
 
-#: Vectors drawn as cluster centres, over all labels; they are broadcast.
-MOST_CENTRES = 4096
-CLUSTER_ROWS, BLOCK_ROWS = 1000, 3000
-DEGREE, SLACK, BEAM = 24, 1.2, 16
+#: Vectors drawn as cluster centres, over all labels; they are broadcast. A larger table has larger clusters.
+MOST_CENTRES = 1 << 16
+#: Vectors for each centre, and the most that are linked in one task.
+CENTRE_ROWS, BLOCK_ROWS = 300, 3000
+DEGREE, SLACK, BEAM = 16, 1.2, 16
+#: Rows of a block from which a vector of another block is searched, and to which long links may lead.
+STARTS = 256
 #: The search goes on through vectors this much less similar than the limit.
 RANGE_MARGIN = 0.08
-AUDITED, LEAST_RECALL = 256, 0.99
-OVERLAPS = (2, 4, 8)
+#: Vectors audited first, and in all where the first have fewer links than ``AUDITED_LINKS``.
+AUDITED, MOST_AUDITED, AUDITED_LINKS = 512, 8192, 300
+LEAST_RECALL = 0.99
+#: Clusters that a vector is dealt to: at first, and after an audit that failed.
+OVERLAPS = (8, 16)
+#: Cosines held at once.
+CELLS = 1 << 22
 
 
 def unit_rows(column) -> np.ndarray:
@@ -54,9 +63,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def draw_centres(classes: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """For each group numbers and unit vectors of its centres: one for about ``CLUSTER_ROWS`` vectors."""
+    """For each group numbers and unit vectors of its centres: one for about ``CENTRE_ROWS`` vectors."""
     total = classes.count()
-    share = min(1.0 / CLUSTER_ROWS, MOST_CENTRES / 2 / max(total, 1))
+    share = min(1.0 / CENTRE_ROWS, MOST_CENTRES / 2 / max(total, 1))
     draw = F.pmod(F.xxhash64("id", F.lit("centre")), F.lit(1 << 30)) / float(1 << 30)
     rows = classes.where(draw < share).limit(MOST_CENTRES).select("group", "vector").toArrow()
     centres: dict[str, list[int]] = {}
@@ -72,22 +81,33 @@ def cluster_writer(centres, overlap: int) -> Callable[[Iterator[pa.RecordBatch]]
             groups, nearest = np.array(batch.column(1).to_pylist(), object), [[0]] * batch.num_rows
             for group in set(groups) & set(centres.value):
                 rows, (numbers, units) = np.flatnonzero(groups == group), centres.value[group]
-                near = np.argsort(-unit_rows(batch.column(3).take(pa.array(rows))) @ units.T, axis=1)[:, :overlap]
-                for row, found in zip(rows, numbers[near]):
-                    nearest[row] = sorted(found.tolist())
+                for some in np.array_split(rows, len(rows) * len(units) // CELLS + 1):
+                    cosines = unit_rows(batch.column(3).take(pa.array(some))) @ units.T
+                    near = np.argsort(-cosines, axis=1)[:, :overlap]
+                    for row, found in zip(some, numbers[near]):
+                        nearest[row] = sorted(found.tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest, pa.list_(pa.int64()))],
                                              [*batch.schema.names, "clusters"])
     return write
 
 
+def spread(rows: int) -> np.ndarray:
+    """Up to ``STARTS`` row numbers at equal distances."""
+    return np.unique(np.linspace(0, rows - 1, min(rows, STARTS)).astype(np.int64))
+
+
 def prune(units: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of each vector: the nearest, then the next that none chosen before is much nearer to."""
-    out = []
+    """Neighbours of each vector: the nearest, then the next that none chosen before is much nearer to.
+
+    Rows spread over the block are candidates too, so that groups of close vectors hang together.
+    """
+    out, far = [], spread(len(units))[::8]
     for first in range(0, len(units), 256):
         cosines = units[first:first + 256] @ units.T
         pool = min(len(units), 4 * DEGREE)
         near = np.argpartition(-cosines, pool - 1, axis=1)[:, :pool]
         for i, candidates in enumerate(near):
+            candidates = np.union1d(candidates, far)
             candidates = candidates[np.argsort(-cosines[i, candidates])]
             candidates, chosen = candidates[candidates != first + i], []
             while len(candidates) and len(chosen) < DEGREE:
@@ -110,59 +130,78 @@ def link_block(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids[both // len(ids)], "next": ids[both % len(ids)]})
 
 
-def search(query: np.ndarray, units: np.ndarray, lists: list[np.ndarray], start: np.ndarray, limit: float) -> np.ndarray:
+def search(query: np.ndarray, units: np.ndarray, lists: list[np.ndarray], start: np.ndarray, beam: int,
+           limit: float) -> np.ndarray:
     """Rows with a cosine of ``limit`` or more to the query, reached through the graph."""
     seen = np.zeros(len(units), bool)
-    seen[start] = True
-    rows, cosines = start, units[start] @ query
-    fresh = rows
-    while len(fresh):  # expand the best few, and all within range
-        around = np.unique(np.concatenate([lists[i] for i in fresh]))
-        around = around[~seen[around]]
+    rows, cosines = np.zeros(0, np.int64), np.zeros(0)
+    around = start
+    while len(around):  # expand the best few, and all within range
         seen[around] = True
-        rows, found = np.r_[rows, around], units[around] @ query
-        cosines = np.r_[cosines, found]
-        worst = np.partition(cosines, -BEAM)[-BEAM] if len(cosines) > BEAM else -1.0
+        found = units[around] @ query
+        rows, cosines = np.r_[rows, around], np.r_[cosines, found]
+        worst = np.partition(cosines, -beam)[-beam] if len(cosines) > beam else -1.0
         fresh = around[found >= min(worst, limit - RANGE_MARGIN)]
+        around = np.unique(np.concatenate([lists[i] for i in fresh])) if len(fresh) else fresh
+        around = around[~seen[around]]
     return rows[cosines >= limit]
 
 
-def search_blocks(limit: float) -> Callable[[pa.Table], pa.Table]:
-    """(id, links, root) of one pair of blocks: links counted for its queries, and what each vector hangs together with."""
+def rows_of_lists(column: pa.ChunkedArray, ids: np.ndarray) -> list[np.ndarray]:
+    """Lists of ids as positions in ``ids``; those not in it are left out."""
+    order = np.argsort(ids)
+    out = []
+    for wanted in column:
+        wanted = np.asarray(wanted.values if wanted.is_valid else [], np.int64)
+        at = order[np.minimum(np.searchsorted(ids, wanted, sorter=order), len(ids) - 1)]
+        out.append(at[ids[at] == wanted])
+    return out
+
+
+def search_blocks(limit: float, compare_all: bool) -> Callable[[pa.Table], pa.Table]:
+    """(id, links, root) of one pair of blocks: links counted for its queries, and what each vector hangs together with.
+
+    With ``compare_all``, the search starts from all rows at once and so misses nothing.
+    """
     def run(table: pa.Table) -> pa.Table:
         stored, asked = (np.flatnonzero(table[c].to_numpy(zero_copy_only=False)) for c in ("is_stored", "is_asked"))
         ids, weights, units = table["id"].to_numpy(), table["n"].to_numpy(), unit_rows(table["vector"])
-        clusters, here = table["clusters"].to_pylist(), table["cluster"][0].as_py()
-        row_of = {ids[row]: at for at, row in enumerate(stored)}
-        lists = [np.array([row_of[x] for x in table["near"][int(row)].as_py() or [] if x in row_of], np.int64)
-                 for row in stored]
-        links, root = np.zeros(len(ids), np.int64), ids.copy()
-        block = units[stored]
-        medoid = np.argmax(block @ block.mean(axis=0)) if len(stored) else 0
-        edges = []
+        clusters, here = np.array(table["clusters"].to_pylist()), table["cluster"][0].as_py()
+        links, root, edges = np.zeros(len(ids), np.int64), ids.copy(), []
+        if len(stored):
+            block, position = units[stored], {row: at for at, row in enumerate(stored)}
+            lists = rows_of_lists(table["near"].take(pa.array(stored)), ids[stored])
+            medoid = np.argmax(block @ block.mean(axis=0))
+            starts = np.arange(len(stored)) if compare_all else np.union1d(spread(len(stored)), medoid)
         for row in asked if len(stored) else ():
-            own = row_of.get(ids[row])
-            start = np.unique([medoid, medoid if own is None else own])
-            found = stored[search(units[row], block, lists, start, limit)]
+            own = position.get(row)
+            # A vector of this block is near its neighbours already.
+            near_start = own is not None and not compare_all
+            found = stored[search(units[row], block, lists, np.unique([medoid, own]) if near_start else starts,
+                                  1 if near_start else BEAM, limit)]
             found = found[found != row]
-            edges.append((row, found))
-            # A pair that shares several clusters counts in the first of them.
-            links[row] = sum(weights[x] for x in found if min(set(clusters[row]) & set(clusters[x])) == here)
+            if len(found):
+                edges.append((row, found))
+                # A pair that shares several clusters counts in the first of them.
+                shared = np.where(np.isin(clusters[found], clusters[row]), clusters[found], np.iinfo(np.int64).max)
+                links[row] = weights[found[shared.min(axis=1) == here]].sum()
         changed = True
         while changed:
             before = root.copy()
             for row, found in edges:
-                if len(found):
-                    low = min(root[row], root[found].min())
-                    root[row], root[found] = low, low
+                low = min(root[row], root[found].min())
+                root[row], root[found] = low, low
             changed = (before != root).any()
         return pa.table({"id": ids, "links": links, "root": root})
     return run
 
 
-def find_links(classes: DataFrame, limit: float, overlap: int) -> DataFrame:
-    """Staged (id, links, root) of the staged classes (id, group, n, vector), for each pair of blocks they are in."""
-    centres = classes.sparkSession.sparkContext.broadcast(draw_centres(classes))
+def find_links(classes: DataFrame, limit: float, overlap: int | None) -> DataFrame:
+    """Staged (id, links, root) of the staged classes (id, group, n, vector), for each pair of blocks they are in.
+
+    Without an ``overlap``, a group is one cluster of which all pairs are compared.
+    """
+    centres = classes.sparkSession.sparkContext.broadcast(draw_centres(classes) if overlap else {})
     schema = "id long, group string, n long, vector array<double>, clusters array<long>"
     dealt = stage(classes.select("id", "group", "n", "vector").mapInArrow(cluster_writer(centres, overlap), schema)
                   .withColumn("cluster", F.explode("clusters")), "clusters")
@@ -180,37 +219,50 @@ def find_links(classes: DataFrame, limit: float, overlap: int) -> DataFrame:
     ready = (placed.join(near, "id", "left").withColumn("pair", F.explode(pairs))
              .withColumns({"is_stored": F.col("pair.store") == F.col("block"),
                            "is_asked": F.col("pair.ask") == F.col("block")}))
-    return stage(ready.groupBy(*place, "pair").applyInArrow(search_blocks(limit), "id long, links long, root long"),
+    return stage(ready.groupBy(*place, "pair").applyInArrow(
+        search_blocks(limit, overlap is None), "id long, links long, root long"),
                  "found-links")
 
 
-def recall(classes: DataFrame, found: DataFrame, limit: float) -> float:
-    """Part of the links of ``AUDITED`` vectors, drawn by hash, that was found; all vectors are compared with them."""
-    drawn = classes.orderBy(F.xxhash64("id", F.lit("audit")), "id").limit(AUDITED).select("id", "group", "vector").toArrow()
-    if not drawn.num_rows:
-        return 1.0
-    by_group = {}
+def count_true_links(classes: DataFrame, limit: float, audited: int) -> DataFrame:
+    """Staged (id, true_links) of ``audited`` classes, drawn by hash and compared with all others."""
+    drawn = classes.orderBy(F.xxhash64("id", F.lit("audit")), "id").limit(audited).select("id", "group", "vector").toArrow()
+    by_group: dict[str, list[int]] = {}
     for i, group in enumerate(drawn["group"].to_pylist()):
         by_group.setdefault(group, []).append(i)
     ids = drawn["id"].to_numpy()
     asked = {g: (ids[at], unit_rows(drawn["vector"].take(at))) for g, at in by_group.items()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {group: np.zeros(len(keys), np.int64) for group, (keys, _) in asked.items()}
         for batch in batches:
             groups, own, counts = np.array(batch.column(1).to_pylist(), object), batch.column(0).to_numpy(), batch.column(2)
             for group, (keys, units) in asked.items():
                 rows = np.flatnonzero(groups == group)
-                if len(rows):
-                    near = unit_rows(batch.column(3).take(pa.array(rows))) @ units.T >= limit
-                    near &= own[rows][:, None] != keys
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.to_numpy()[rows] @ near)],
-                                                     ["id", "true_links"])
-
-    true = (classes.select("id", "group", "n", "vector").mapInArrow(compare, "id long, true_links long")
-            .groupBy("id").agg(F.sum("true_links").alias("true_links")))
+                for some in np.array_split(rows, len(rows) * len(keys) // CELLS + 1) if len(rows) else ():
+                    near = unit_rows(batch.column(3).take(pa.array(some))) @ units.T >= limit
+                    near &= own[some][:, None] != keys
+                    totals[group] += counts.to_numpy()[some] @ near
+        for group, (keys, _) in asked.items():
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(totals[group])], ["id", "true_links"])
+
+    return stage(classes.select("id", "group", "n", "vector").mapInArrow(compare, "id long, true_links long")
+                 .groupBy("id").agg(F.sum("true_links").alias("true_links")), "true-links")
+
+
+def audited_links(classes: DataFrame, limit: float) -> DataFrame:
+    """True links to measure the recall on; more vectors are compared where links are rare."""
+    true = count_true_links(classes, limit, AUDITED)
+    if (true.agg(F.sum("true_links")).first()[0] or 0) < AUDITED_LINKS:
+        true = count_true_links(classes, limit, MOST_AUDITED)
+    return true
+
+
+def recall(true: DataFrame, found: DataFrame) -> float:
+    """Part of the true links that was found; 1 if there are none."""
     sums = (true.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-            .agg(F.sum("true_links"), F.sum(F.least("links", "true_links"))).first())
-    return (sums[1] or 0) / sums[0] if sums[0] else 1.0
+            .agg(F.sum("true_links"), F.sum(F.least(F.coalesce("links", F.lit(0)), "true_links"))).first())
+    return sums[1] / sums[0] if sums[0] else 1.0
 
 
 def near_duplicate_vectors(vectors: DataFrame, limit: float = 0.93) -> DataFrame:
@@ -222,9 +274,10 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = 0.93) -> DataFrame
     """
     usable = stage(usable_vectors(vectors), "vectors")
     classes = stage(usable.groupBy("group", "vector").agg(F.min("id").alias("id"), F.count("*").alias("n")), "classes")
-    for overlap in OVERLAPS:
+    true = audited_links(classes, limit)
+    for overlap in (*OVERLAPS, None):
         found = find_links(classes, limit, overlap)
-        if recall(classes, found, limit) >= LEAST_RECALL:
+        if overlap is None or recall(true, found) >= LEAST_RECALL:
             break
     members = stage(usable.join(classes.withColumnRenamed("id", "first"), ["group", "vector"]).select("id", "first", "n"),
                     "members")

@@ -53,7 +53,7 @@ def test_links_match_brute_force(spark, mid_dir, folder_of, monkeypatch, case):
         frame = spark.createDataFrame(made_up_vectors() if case != "empty" else [], SCHEMA)
     if case == "blocks":
         monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 60)
-        monkeypatch.setattr(embedding_dedup, "CLUSTER_ROWS", 100)
+        monkeypatch.setattr(embedding_dedup, "CENTRE_ROWS", 30)
     rows = embedding_dedup.run_embedding_dedup(spark, folder_of(embeddings=frame)).collect()
     expected = brute_force([tuple(r) for r in frame.select("vec_id", "embedding", "label").collect()])
     assert len(rows) == len(expected)
@@ -63,3 +63,46 @@ def test_links_match_brute_force(spark, mid_dir, folder_of, monkeypatch, case):
     assert sum(x[0] for x in found.values()) >= 0.99 * true_links
     same = sum(found[key][1:] == expected[key][1:] for key in found)
     assert same >= 0.99 * len(found)
+
+
+def rare_pairs(vectors, pairs, dimensions=64):
+    """Made-up vectors of one label, and as many of them as ``pairs`` again at a cosine of 0.935."""
+    rng = np.random.default_rng(5)
+    units = rng.normal(size=(vectors, dimensions))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = rng.normal(size=(pairs, dimensions))
+    aside -= (aside * units[:pairs]).sum(axis=1, keepdims=True) * units[:pairs]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.r_[units, 0.935 * units[:pairs] + (1 - 0.935 ** 2) ** 0.5 * aside]
+    return [(i, row.tolist(), 1) for i, row in enumerate(rows)]
+
+
+def test_rare_links_are_found(spark, folder_of):
+    rows = rare_pairs(20_000, 300)
+    folder = folder_of(embeddings=spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    found = {r.vec_id: r.component_id for r in embedding_dedup.run_embedding_dedup(spark, folder).collect()}
+    assert sum(found[20_000 + i] == i for i in range(300)) >= 297
+    assert all(found[i] == i for i in range(20_000))
+
+
+def test_links_between_blocks_of_large_groups_are_found(spark, monkeypatch):
+    """Groups of near copies and nothing else, in clusters of many blocks."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 300)
+    rng = np.random.default_rng(6)
+    middles = rng.normal(size=(10, 32))
+    rows = [(i, 1, (middles[i % 10] + rng.normal(size=32) * 0.1).tolist()) for i in range(1500)]
+    vectors = spark.createDataFrame(rows, "id long, label int, vector array<double>")
+    found = embedding_dedup.near_duplicate_vectors(vectors).collect()
+    expected = brute_force([(i, vector, label) for i, label, vector in rows])
+    assert sum(r.n_links for r in found) >= 0.99 * sum(x[0] for x in expected.values())
+    assert all(r.component_id == r.id % 10 for r in found)
+
+
+def test_all_pairs_are_compared_where_the_graph_misses_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "OVERLAPS", ())
+    rows = rare_pairs(700, 50, 16)
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>, label int")
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 200)
+    expected = brute_force(rows)
+    for r in embedding_dedup.near_duplicate_vectors(vectors).collect():
+        assert (r.n_links, r.component_id) == expected[r.id][:2]
