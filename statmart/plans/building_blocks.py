@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statmart.functions.text import without_null_spellings
 from statmart.functions.values import share_pct
 from statmart.operators.aggregate import present_rows, total_by, window_total
+from statmart.operators.layout import order_along_curve
 from statmart.operators.typing import distinct_lines, type_lines
 from statmart.plans.codelists import INGEST_CODELISTS_SQL, read_codelist_docs
 from statmart.plans.ingestion import TYPED_LINES_SQL
@@ -38,8 +39,12 @@ def run_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the last Parquet copy of the observations; return the new one."""
-    return replaced(read_observations(spark, tables_dir), "observations_parquet")
+    """Replace the last Parquet copy of the observations; return the new one.
+
+    Its rows lie in an order that lets filters on period, country or type skip most of the table.
+    """
+    ordered = order_along_curve(read_observations(spark, tables_dir), ["TIME_PERIOD", "REF_AREA", "TYP_TRNSCTN"])
+    return replaced(ordered, "observations_parquet")
 
 
 def run_codelist_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
