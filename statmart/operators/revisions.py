@@ -23,6 +23,37 @@ def latest_per_pair(lines: DataFrame, keep: list[str], keys: list[str] = PAIR,
     return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in keep if c not in keys])
 
 
+def latest_by_series(lines: DataFrame) -> DataFrame:
+    """One row per series: its periods, each with the place of its latest line in ``REVISION_ORDER``.
+
+    Columns are ``series`` and ``latest``. The long texts of the lines stay out of it.
+    """
+    last = lines.groupBy(*PAIR).agg(F.max(F.struct(*REVISION_ORDER)).alias("line"))
+    return last.groupBy(F.col("KEY").alias("series")).agg(
+        F.collect_list(F.struct("TIME_PERIOD", "line")).alias("latest"))
+
+
+def pick_latest(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """The distinct ``lines`` that ``latest`` (see :func:`latest_by_series`) names, all columns.
+
+    Rows are joined by series only and never sorted. So those of a series stay together, and their
+    repeated texts take little room in the shuffle and in the files written.
+    """
+    line = F.struct("TIME_PERIOD", F.struct(*REVISION_ORDER).alias("line"))
+    return lines.join(latest.hint("shuffle_hash"), F.col("KEY").eqNullSafe(F.col("series"))).where(
+        F.array_contains("latest", line)).select(*lines.columns)
+
+
+def without_revised(lake: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows of series periods that ``latest`` doesn't have, repeats and rows with a null key included.
+
+    Joins as :func:`pick_latest` does.
+    """
+    revised = F.array_contains(F.col("latest")["TIME_PERIOD"], F.col("TIME_PERIOD"))
+    return lake.join(latest.hint("shuffle_hash"), F.col("KEY") == F.col("series"), "left").where(
+        ~F.coalesce(revised, F.lit(False))).select(*lake.columns)
+
+
 def part_name(buckets: int) -> str:
     """Name of the partition column; it holds the bucket count, so tables of another count are not mixed up."""
     return f"year_part_{buckets}"

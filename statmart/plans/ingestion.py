@@ -75,7 +75,7 @@ def quarantined_lines(lines: DataFrame, rejected: DataFrame | None = None) -> Da
     """All distinct lines of rejected extracts, unchanged, for correction and reload."""
     if rejected is None:
         rejected = rejected_extract_ids(mark_failures(lines))
-    return distinct_lines(lines).join(rejected, "extract_id", "left_semi")
+    return distinct_lines(lines).join(F.broadcast(rejected), "extract_id", "left_semi")
 
 
 def ingest_observations(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
@@ -99,7 +99,7 @@ def report_rejections(landed: DataFrame, table: str = REJECTION_TABLE) -> DataFr
     rows = replace_table(failure_report(landed), table)
     if rows:
         log.warning("%d columns of rejected extracts fail their declared type; see table %s", rows, table)
-    return read_published(landed.sparkSession, table).select("extract_id").distinct()
+    return F.broadcast(read_published(landed.sparkSession, table).select("extract_id").distinct())
 
 
 def load_landed(landed: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> DataFrame:
