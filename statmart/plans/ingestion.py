@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statmart.operators.ordered import max_of_earlier
-from statmart.operators.revisions import PAIR, REVISION_ORDER, latest_per_pair, upsert_lake
+from statmart.operators.revisions import (
+    PAIR,
+    REVISION_ORDER,
+    latest_by_series,
+    latest_per_pair,
+    pick_latest,
+    without_revised,
+)
 from statmart.operators.typing import (
     LINE_ID,
     accepted_lines,
@@ -215,20 +222,17 @@ def revision_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
-    """Per series period, the full 31-column row of its latest accepted line."""
-    typed = accepted_typed_lines(lines, copies=True).where(F.col("TIME_PERIOD").isNotNull())
-    keep = OBSERVATION_NAMES + REVISION_ORDER
-    return latest_per_pair(typed, keep)
-
-
 def upsert_observations(lake: DataFrame, lines: DataFrame) -> DataFrame:
     """The lake with the latest landed revision of each series period merged in.
 
-    The anti join needs only the (KEY, TIME_PERIOD) keys of the latest lines,
-    so that branch reads a few pruned columns of the landing.
+    Which lines are the latest is found on their keys and stored; the long rows
+    of lake and landing are then shuffled once each.
     """
-    return upsert_lake(lake, latest_lines(lines))
+    rejected = stored(rejected_extract_ids(mark_failures(lines)), "rejected_ids")
+    typed = accepted_typed_lines(lines, rejected).where(F.col("TIME_PERIOD").isNotNull())
+    latest = stored(latest_by_series(typed), "latest_by_series")
+    return without_revised(lake.select(*OBSERVATION_NAMES), latest).unionByName(
+        pick_latest(typed, latest).select(*OBSERVATION_NAMES))
 
 
 def mart_revision_diff(lake: DataFrame, lines: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from statmart.operators.revisions import latest_by_series, pick_latest, without_revised
 from statmart.operators.typing import distinct_lines
 
 LINE = "extract_id long, line_no long, fetched_at timestamp, KEY string, TIME_PERIOD string, TITLE string"
@@ -30,3 +31,18 @@ def test_only_repeated_lines_are_sorted(spark, landed):
     assert "Window" not in plan_of(distinct_lines(once))
     found = sorted(r.TITLE for r in distinct_lines(landed).collect())
     assert found == ["first", "no id", "no key", "once", "second"]
+
+
+def test_merging_revisions_sorts_no_long_rows(spark, landed):
+    lines = distinct_lines(landed).localCheckpoint()
+    latest = latest_by_series(lines).localCheckpoint()
+    picked = pick_latest(lines, latest)
+    assert sorted(r.TITLE for r in picked.collect()) == ["no id", "no key", "once", "second"]
+    # A made-up lake with repeats, a null period and a null key, all of which stay unless revised.
+    lake = spark.createDataFrame([("A", "2020-S1", 1), ("A", "2020-S1", 2), ("A", "2021-S1", 3), ("A", "2021-S1", 3),
+                                  ("A", None, 4), (None, "2020-S1", 5), ("C", "2020-S1", 6)],
+                                 "KEY string, TIME_PERIOD string, n int")
+    kept = without_revised(lake, latest)
+    assert sorted(r.n for r in kept.collect()) == [3, 3, 4, 5, 6]
+    for df in (picked, kept):
+        assert "ShuffledHashJoin" in plan_of(df) and "Sort" not in plan_of(df).replace("SortMerge", "Sort")
