@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statmart.functions.values import present_value
+from statmart.operators.typing import MOST_SENT_IDS
 from statmart.schema import DOUBLE_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_NAMES
+from statmart.sources.csv_records import stored
 from statmart.sources.lake import read_observations
 
 DRIFT_ATTRIBUTES = ["REF_AREA", "TITLE", "UNIT", "UNIT_MULT", "DECIMALS"]
@@ -16,9 +18,19 @@ DRIFT_ATTRIBUTES = ["REF_AREA", "TITLE", "UNIT", "UNIT_MULT", "DECIMALS"]
 def dedupe_observations(obs: DataFrame) -> DataFrame:
     """Exactly repeated rows collapsed to one, with the number of copies.
 
-    Grouping treats null as equal to null and NaN as equal to NaN.
+    Grouping treats null as equal to null and NaN as equal to NaN. Rows are long and
+    most come once. So their hashes are counted first, and only rows whose hash repeats are grouped.
     """
-    return obs.groupBy(*OBSERVATION_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    digest = F.xxhash64(*OBSERVATION_NAMES)
+    repeated = stored(obs.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+                      .select("digest"), "repeated_rows")
+    if repeated.count() <= MOST_SENT_IDS:
+        repeated = F.broadcast(repeated)
+    rows = obs.select(*OBSERVATION_NAMES)
+    once = rows.join(repeated, digest == F.col("digest"), "left_anti")
+    several = rows.join(repeated, digest == F.col("digest"), "left_semi")
+    return once.withColumn("copies", F.lit(1).cast("long")).unionByName(
+        several.groupBy(*OBSERVATION_NAMES).agg(F.count(F.lit(1)).alias("copies")))
 
 
 def conflicting_duplicates(obs: DataFrame) -> DataFrame:

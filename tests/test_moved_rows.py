@@ -46,3 +46,21 @@ def test_merging_revisions_sorts_no_long_rows(spark, landed):
     assert sorted(r.n for r in kept.collect()) == [3, 3, 4, 5, 6]
     for df in (picked, kept):
         assert "ShuffledHashJoin" in plan_of(df) and "Sort" not in plan_of(df).replace("SortMerge", "Sort")
+
+
+def test_repeated_observations_are_counted_without_shuffling_the_others(spark):
+    from pyspark.sql import functions as F
+
+    from statmart.plans.quality import dedupe_observations
+    from statmart.schema import OBSERVATION_SCHEMA
+
+    def row(title: str, value: float | None) -> dict:
+        return {"KEY": "A", "TITLE": title, "OBS_VALUE": value}
+
+    # Made-up rows: one comes three times, one with NaN twice, two once.
+    obs = spark.createDataFrame([row("x", 1.0), row("x", 1.0), row("x", 1.0), row("y", float("nan")), row("y", float("nan")),
+                                 row("y", None), row("X", 1.0)], OBSERVATION_SCHEMA)
+    counted = dedupe_observations(obs)
+    assert sorted((r.TITLE, r.copies) for r in counted.collect()) == [("X", 1), ("x", 3), ("y", 1), ("y", 2)]
+    assert "LeftAnti" in plan_of(counted)
+    assert dedupe_observations(obs.where(F.col("TITLE") == "X")).count() == 1
