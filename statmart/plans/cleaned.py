@@ -17,6 +17,8 @@ from statmart.sources.lake import read_observations
 #: The column whose codes are the members of each mart.
 MEMBERS = {"eu_trend": "TYP_TRNSCTN", "country_map": "REF_AREA", "online_shift": "INTTN_CHNNL", "system_dominance": "PYMNT_SYSTM"}
 MEMBER_KEYS = ["mart", "TIME_PERIOD", "UNIT_MEASURE", "member"]
+#: Observations grouped by one task, each of them once for every mart.
+ROWS_PER_TASK = 100_000
 
 
 def cleaned_marts(obs: DataFrame) -> DataFrame:
@@ -28,6 +30,9 @@ def cleaned_marts(obs: DataFrame) -> DataFrame:
     codes = {c: F.upper(F.trim(c)) for c in ["UNIT_MEASURE", *MEMBERS.values()]}
     known = present_rows(obs).where("FREQ = 'H' AND TIME_PERIOD IS NOT NULL AND UNIT_MEASURE IS NOT NULL")
     rows = known.withColumns(codes).where(~F.col("TYP_TRNSCTN").eqNullSafe("TOT"))
+    # All steps for a series and period run in one task, and tasks don't grow with the table.
+    rows = rows.select("KEY", "TIME_PERIOD", *codes, "OBS_VALUE", "UNIT_MULT", "OBS_STATUS").repartition(
+        max(obs.count() // ROWS_PER_TASK, 1) + 1, "KEY", "TIME_PERIOD")
     # Repeats go first, so that only distinct values are repeated for the four marts.
     resent = F.coalesce(F.col("OBS_STATUS") == "R", F.lit(False))
     distinct = rows.groupBy("KEY", "TIME_PERIOD", *codes, "OBS_VALUE", "UNIT_MULT").agg(F.max(resent).alias("resent"))

@@ -64,3 +64,15 @@ def test_repeated_observations_are_counted_without_shuffling_the_others(spark):
     assert sorted((r.TITLE, r.copies) for r in counted.collect()) == [("X", 1), ("x", 3), ("y", 1), ("y", 2)]
     assert "LeftAnti" in plan_of(counted)
     assert dedupe_observations(obs.where(F.col("TITLE") == "X")).count() == 1
+
+
+def test_cleaned_marts_use_more_tasks_for_more_rows(spark, monkeypatch):
+    from statmart.plans import cleaned
+    from statmart.schema import OBSERVATION_SCHEMA
+
+    monkeypatch.setattr(cleaned, "ROWS_PER_TASK", 10)
+    obs = spark.createDataFrame([{"KEY": str(i), "FREQ": "H", "TIME_PERIOD": "2020-S1", "UNIT_MEASURE": "PN", "OBS_VALUE": 1.0,
+                                  "UNIT_MULT": 0, "TYP_TRNSCTN": "CT0"} for i in range(100)], OBSERVATION_SCHEMA)
+    marts = cleaned.cleaned_marts(obs)
+    assert "RepartitionByExpression [KEY" in plan_of(marts) and ", 11" in plan_of(marts)
+    assert {(r.n_series, r.value) for r in marts.collect()} == {(100, 100.0)}
