@@ -110,3 +110,19 @@ def test_ranges_hold_every_line_once(monkeypatch, ranges):
     if not ranges:
         with pytest.raises(OSError, match="1.csv"):
             url_source.fetch_lines("shop://x/1.csv", 5, 10)
+
+
+def test_records_are_not_shuffled_for_their_headers(spark, tmp_path):
+    """However large the table of headers is, it goes to the records and not they to it."""
+    for name in range(3):
+        (tmp_path / f"{name}.csv").write_text(made_up_file(name, 20)[0], newline="")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "-1")
+        found = read_csv_extracts(spark, str(tmp_path), COLUMNS)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.count() == 60
+    finally:
+        spark.conf.set(key, before)
