@@ -117,3 +117,17 @@ def test_another_session_reads_the_published_marts(spark, odd_dir):
     jobs.publish_marts(read_observations(spark, odd_dir))
     assert_same_rows(marts.published_marts(spark.newSession()), odd_dir, marts.PUBLISHED_MARTS_SQL,
                      share_cols=("share_pct",))
+
+
+def test_records_of_a_full_export_are_typed_once(spark, tmp_path, monkeypatch):
+    from statmart.plans import ingestion
+    from statmart.schema import LONG_COLUMNS, OBSERVATION_NAMES
+
+    # A made-up export of one record.
+    record = {c: "1" if c in LONG_COLUMNS else "" for c in OBSERVATION_NAMES} | {"OBS_VALUE": "2.5"}
+    (tmp_path / "export.csv").write_text(",".join(record) + "\n" + ",".join(record.values()) + "\n")
+    kept, real = [], ingestion.stored
+    monkeypatch.setattr(ingestion, "stored", lambda df, label: kept.append(dict(df.dtypes)) or real(df, label))
+    loaded = ingestion.load_full_export(spark, f"file://{tmp_path}/export.csv", "typed_once_probe").collect()
+    assert [(r.OBS_VALUE, r.DECIMALS, r.KEY) for r in loaded] == [(2.5, 1, None)]
+    assert [columns["OBS_VALUE"] for columns in kept] == ["double"]
