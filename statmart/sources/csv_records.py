@@ -39,7 +39,7 @@ RECORD = "file long, line_no long, block long, whole boolean, record string"
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder in shared storage and read it back."""
     folder = f"{checkpoint_root(df.sparkSession)}/{label}/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)  # half the size that Spark's default gives long text rows
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

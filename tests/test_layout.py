@@ -47,3 +47,12 @@ def test_odd_rows_are_kept(spark):
     assert ordered.columns == frame.columns
     assert Counter(map(tuple, ordered.collect())) == Counter(rows)
     assert order_along_curve(frame.limit(0), COLUMNS).collect() == []
+
+
+def test_tables_and_steps_are_stored_in_little_room(spark):
+    from statmart.sinks.tables import read_published, replace_table
+    from statmart.sources.csv_records import stored
+
+    replace_table(spark.range(3), "room_probe")
+    files = [*read_published(spark, "room_probe").inputFiles(), *stored(spark.range(3), "room_probe").inputFiles()]
+    assert len(files) > 1 and all(".zstd." in file for file in files)
