@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmart.schema import OBSERVATION_NAMES
-
 PAIR = ["KEY", "TIME_PERIOD"]
 REVISION_ORDER = ["fetched_at", "extract_id", "line_no"]
 
@@ -28,7 +26,11 @@ def latest_by_series(lines: DataFrame) -> DataFrame:
 
     Columns are ``series`` and ``latest``. The long texts of the lines stay out of it.
     """
-    last = lines.groupBy(*PAIR).agg(F.max(F.struct(*REVISION_ORDER)).alias("line"))
+    return by_series(lines.groupBy(*PAIR).agg(F.max(F.struct(*REVISION_ORDER)).alias("line")))
+
+
+def by_series(last: DataFrame) -> DataFrame:
+    """:func:`latest_by_series` from one row per series period with its latest ``line``."""
     return last.groupBy(F.col("KEY").alias("series")).agg(
         F.collect_list(F.struct("TIME_PERIOD", "line")).alias("latest"))
 
@@ -44,13 +46,15 @@ def pick_latest(lines: DataFrame, latest: DataFrame) -> DataFrame:
         F.array_contains("latest", line)).select(*lines.columns)
 
 
-def without_revised(lake: DataFrame, latest: DataFrame) -> DataFrame:
+def without_revised(lake: DataFrame, latest: DataFrame, null_keys: bool = False) -> DataFrame:
     """Rows of series periods that ``latest`` doesn't have, repeats and rows with a null key included.
 
-    Joins as :func:`pick_latest` does.
+    With ``null_keys``, a null key is one like any other, so a line without one that was merged
+    earlier is replaced too. Joins as :func:`pick_latest` does.
     """
+    key, series = F.col("KEY"), F.col("series")
     revised = F.array_contains(F.col("latest")["TIME_PERIOD"], F.col("TIME_PERIOD"))
-    return lake.join(latest.hint("shuffle_hash"), F.col("KEY") == F.col("series"), "left").where(
+    return lake.join(latest.hint("shuffle_hash"), key.eqNullSafe(series) if null_keys else key == series, "left").where(
         ~F.coalesce(revised, F.lit(False))).select(*lake.columns)
 
 
@@ -67,14 +71,3 @@ def year_part(buckets: int) -> Column:
     """
     year = F.coalesce(F.substring("TIME_PERIOD", 1, 4).try_cast("int"), F.lit(0))
     return (year * buckets + F.pmod(F.xxhash64("KEY"), F.lit(buckets))).cast("int")
-
-
-def upsert_lake(lake: DataFrame, latest: DataFrame, keys: list[str] = PAIR,
-                columns: list[str] = OBSERVATION_NAMES) -> DataFrame:
-    """The lake with every row of a key in ``latest`` replaced by that key's one latest row.
-
-    Lake rows of other keys stay, repeats included; keys only in ``latest``
-    are added; lake rows with a null key never match and stay.
-    """
-    kept = lake.join(latest.select(*keys), keys, "left_anti")
-    return kept.select(*columns).unionByName(latest.select(*columns))

@@ -24,13 +24,23 @@ from statmart.operators.aggregate import (
     window_total,
     with_parts,
 )
-from statmart.operators.revisions import PAIR, REVISION_ORDER, latest_per_pair, part_name, upsert_lake, year_part
-from statmart.operators.typing import distinct_lines, type_lines
+from statmart.operators.revisions import (
+    PAIR,
+    REVISION_ORDER,
+    by_series,
+    latest_per_pair,
+    part_name,
+    pick_latest,
+    without_revised,
+    year_part,
+)
+from statmart.operators.typing import type_lines
 from statmart.plans.codelists import load_codelists, read_codelist_docs
-from statmart.plans.ingestion import load_lake
+from statmart.plans.ingestion import land, load_lake
 from statmart.schema import CODELIST_TABLE, LAKE_TABLE, MART_TABLES, OBSERVATION_NAMES
 from statmart.session import input_tag
 from statmart.sinks.tables import is_published, read_published, replace_partitions, replace_table, replace_tables
+from statmart.sources.csv_records import stored
 from statmart.sources.lake import read_extract_lines, read_observations
 
 log = logging.getLogger("statmart.jobs")
@@ -165,15 +175,16 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
     """Handle only extracts no earlier run handled and merge their latest values into the lake.
 
     State lives in ``database``: the handled extracts (the commit record of
-    each run), the latest line per series period over all accepted lines
-    handled so far, the lake and the four marts. The lake and the latest lines
+    each run), which line is the latest of each series period over all accepted
+    lines handled so far, the lake and the four marts. The lake and the latest lines
     are partitioned by year and ``buckets`` hash buckets of KEY, and a run
     rewrites only the partitions its new lines touch; a later run must name the
     same number of buckets. A run writes, in order, the latest lines, the
     lake, the marts and last the handled extracts. Every step is recomputed
     from the published state and the new extracts' lines, and choosing the
     latest line is idempotent, so a run stopped anywhere and run again neither
-    loses nor double-merges an extract.
+    loses nor double-merges an extract. The new lines are landed once; which of them
+    are the latest is found on their keys, before their long rows are moved.
     Returns one row per extract handled in this run: extract_id, outcome, lines.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -187,9 +198,9 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
     new_ids = lines.select("extract_id").distinct()
     if handled is not None:
         new_ids = new_ids.join(handled.select("extract_id"), "extract_id", "left_anti")
-    new_lines = distinct_lines(lines.join(new_ids, "extract_id", "left_semi"))
-    typed = type_lines(new_lines)
-    outcomes = typed.groupBy("extract_id").agg(
+    new_ids = F.broadcast(stored(new_ids, "new_extracts"))
+    landed = land(lines.join(new_ids, "extract_id", "left_semi"))
+    outcomes = landed.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("lines"), F.max(F.size("failures")).alias("worst")).select(
         "extract_id",
         F.when(F.col("worst") > 0, "rejected").otherwise("loaded").alias("outcome"),
@@ -203,25 +214,29 @@ def incremental_refresh(spark: SparkSession, base_lake: DataFrame, lines: DataFr
         if seeded and part not in read_published(spark, lake_name).columns:
             raise ValueError(f"{lake_name} was partitioned with another number of buckets than {buckets}")
         loaded = outcomes.where(F.col("outcome") == "loaded").select("extract_id")
-        accepted = typed.join(loaded, "extract_id", "left_semi").where(
+        accepted = type_lines(landed.join(F.broadcast(loaded), "extract_id", "left_semi")).where(
             F.col("TIME_PERIOD").isNotNull()).withColumn(part, in_part)
         touched_parts = [r[0] for r in accepted.select(part).distinct().collect()]
         if touched_parts:
             in_touched = F.col(part).isin(touched_parts)
-            keep = OBSERVATION_NAMES + REVISION_ORDER + [part]
-            candidates = accepted.select(*keep)
+            candidates = accepted.select(*PAIR, *REVISION_ORDER, part)
             if is_published(spark, latest_name):
-                candidates = read_published(spark, latest_name).where(in_touched).unionByName(candidates)
-            replace_partitions(latest_per_pair(candidates, keep), latest_name, part)
-
-            touched = accepted.select(*PAIR).distinct()
-            winners = read_published(spark, latest_name).where(in_touched).join(touched, PAIR, "left_semi")
+                earlier = read_published(spark, latest_name).where(in_touched)
+                candidates = earlier.select(*candidates.columns).unionByName(candidates)
+            replace_partitions(latest_per_pair(candidates, [*REVISION_ORDER, part]), latest_name, part)
+
+            # Where an earlier extract has the latest line, the lake holds it already.
+            latest = read_published(spark, latest_name).where(in_touched).join(
+                F.broadcast(loaded), "extract_id", "left_semi").select(*PAIR, F.struct(*REVISION_ORDER).alias("line"))
+            latest = stored(by_series(latest), "latest_by_series")
             if seeded:
                 lake = read_published(spark, lake_name).where(in_touched)
             else:
                 # First run: the whole seed lake is written once, already merged.
                 lake = base_lake.select(*OBSERVATION_NAMES).withColumn(part, in_part)
-            replace_partitions(upsert_lake(lake, winners, columns=OBSERVATION_NAMES + [part]), lake_name, part)
+            merged = without_revised(lake, latest, null_keys=seeded).unionByName(
+                pick_latest(accepted, latest).select(*OBSERVATION_NAMES, part))
+            replace_partitions(merged, lake_name, part)
         elif not seeded:
             replace_partitions(base_lake.select(*OBSERVATION_NAMES).withColumn(part, in_part), lake_name, part)
 

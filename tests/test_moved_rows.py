@@ -76,3 +76,24 @@ def test_cleaned_marts_use_more_tasks_for_more_rows(spark, monkeypatch):
     marts = cleaned.cleaned_marts(obs)
     assert "RepartitionByExpression [KEY" in plan_of(marts) and ", 11" in plan_of(marts)
     assert {(r.n_series, r.value) for r in marts.collect()} == {(100, 100.0)}
+
+
+def test_a_new_run_moves_only_keys_to_find_the_latest_lines(spark):
+    from statmart.plans import jobs
+    from statmart.schema import EXTRACT_TEXT_COLUMNS, LONG_COLUMNS, OBSERVATION_SCHEMA
+
+    # Made-up revisions of one series and of lines without a key, fetched on two days.
+    rows = [(1, 2, "A", "1"), (1, 3, None, "2"), (2, 2, "A", "3"), (2, 3, None, "4")]
+    cells = {c: "0" if c in LONG_COLUMNS else None for c in EXTRACT_TEXT_COLUMNS} | {"TIME_PERIOD": "2020-S1"}
+    schema = "extract_id long, line_no long, fetched_at timestamp, " + ", ".join(f"{c} string" for c in EXTRACT_TEXT_COLUMNS)
+    lines = spark.createDataFrame([cells | {"extract_id": extract, "line_no": line, "KEY": key, "OBS_VALUE": value,
+                                            "fetched_at": datetime.datetime(2024, 1, extract)}
+                                   for extract, line, key, value in rows], schema)
+    lake = spark.createDataFrame([{"KEY": key, "TIME_PERIOD": "2020-S1", "OBS_VALUE": 9.0} for key in "AAB"],
+                                 OBSERVATION_SCHEMA)
+    assert jobs.incremental_refresh(spark, lake, lines.where("extract_id = 1"), "inc_keys").count() == 1
+    assert jobs.incremental_refresh(spark, lake, lines, "inc_keys").count() == 1
+    merged = spark.table("inc_keys.lake_observations").collect()
+    assert sorted(((r.KEY, r.OBS_VALUE) for r in merged), key=repr) == [("A", 3.0), ("B", 9.0), (None, 4.0)]
+    assert set(spark.table("inc_keys.latest_lines").columns) == {
+        "KEY", "TIME_PERIOD", "fetched_at", "extract_id", "line_no", "year_part_4"}
