@@ -123,8 +123,13 @@ def load_landed(landed: DataFrame, table: str = LAKE_TABLE, quarantine_table: st
 
 
 def load_lake(lines: DataFrame, table: str = LAKE_TABLE, quarantine_table: str | None = QUARANTINE_TABLE) -> DataFrame:
-    """Land ``lines`` and load them, see :func:`land` and :func:`load_landed`."""
-    return load_landed(land(lines), table, quarantine_table)
+    """Load the distinct ``lines``, see :func:`load_landed`.
+
+    They are landed first only where a quarantine needs their text as well. For the lake alone, reading
+    the source again moves less than writing a copy of its long rows.
+    """
+    landed = land(lines) if quarantine_table else mark_failures(distinct_lines(lines))
+    return load_landed(landed, table, quarantine_table)
 
 
 def load_extract_files(spark: SparkSession, urls: list[str]) -> DataFrame:

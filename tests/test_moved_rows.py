@@ -97,3 +97,19 @@ def test_a_new_run_moves_only_keys_to_find_the_latest_lines(spark):
     assert sorted(((r.KEY, r.OBS_VALUE) for r in merged), key=repr) == [("A", 3.0), ("B", 9.0), (None, 4.0)]
     assert set(spark.table("inc_keys.latest_lines").columns) == {
         "KEY", "TIME_PERIOD", "fetched_at", "extract_id", "line_no", "year_part_4"}
+
+
+def test_a_load_without_quarantine_stores_no_copy_of_the_lines(spark, small_dir, monkeypatch):
+    from statmart.plans import ingestion
+    from statmart.sources.lake import read_extract_lines
+
+    def refuse(df, label):
+        raise AssertionError(f"{label} are stored")
+
+    lines, loaded = read_extract_lines(spark, small_dir), ingestion.ingest_observations(read_extract_lines(spark, small_dir))
+    expected = loaded.select(*ingestion.EXTRACT_TEXT_COLUMNS)
+    monkeypatch.setattr(ingestion, "stored", refuse)
+    ingestion.load_lake(lines, "lake_alone", quarantine_table=None)
+    lake = spark.table("lake_alone")
+    assert lake.count() == expected.count() > 0
+    assert lake.exceptAll(expected).isEmpty()
