@@ -11,7 +11,7 @@ from email.message import Message
 
 import pytest
 
-from statmart.sources import url_source
+from statmart.sources import csv_records, url_source
 from statmart.sources.csv_extracts import read_csv_extracts
 
 COLUMNS = ["KEY", "TITLE", "NOTE"]
@@ -76,6 +76,23 @@ def test_urls_are_read_in_ranges(spark, tmp_path, range_bytes):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_fetched_files_are_scanned_as_they_arrive(spark, tmp_path, monkeypatch):
+    """Made-up odd files give the same records by URL and by path, and fetched text isn't scanned once more."""
+    files = ["KEY,TITLE\n", "\n\n﻿TITLE,KEY\n\n\nt,k\n\nonly\nt,k,more\n", '"KE\nY",KEY\n1,2', 'KEY,NOTE\n"a\n\n""b",c\n\n', "\n"]
+    for name, text in enumerate(files):
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8", newline="")
+    expected = sorted(map(tuple, read_csv_extracts(spark, str(tmp_path), COLUMNS).collect()), key=repr)
+
+    def refuse(df, label):
+        raise AssertionError(f"{label} are scanned again")
+
+    monkeypatch.setattr(csv_records, "stored", refuse)
+    urls = [f"file://{tmp_path}/{name}.csv" for name in range(len(files))]
+    for range_bytes in (1 << 20, 15):
+        found = url_source.read_extract_urls(spark, urls, COLUMNS, range_bytes)
+        assert sorted(map(tuple, found.collect()), key=repr) == expected and len(expected) == 5
+
+
 class Stream(io.BytesIO):
     def seekable(self):
         return False
