@@ -42,6 +42,8 @@ LEAST_RECALL = 0.99
 OVERLAPS = (8, 16)
 #: Cosines held at once.
 CELLS = 1 << 22
+#: Vectors that are linked or searched at once, and pairs compared at once.
+STEP_ROWS, PAIRS = 256, 4096
 
 
 def unit_rows(column) -> np.ndarray:
@@ -83,7 +85,7 @@ def cluster_writer(centres, overlap: int) -> Callable[[Iterator[pa.RecordBatch]]
                 rows, (numbers, units) = np.flatnonzero(groups == group), centres.value[group]
                 for some in np.array_split(rows, len(rows) * len(units) // CELLS + 1):
                     cosines = unit_rows(batch.column(3).take(pa.array(some))) @ units.T
-                    near = np.argsort(-cosines, axis=1)[:, :overlap]
+                    near = np.argpartition(-cosines, min(overlap, len(units)) - 1, axis=1)[:, :overlap]
                     for row, found in zip(some, numbers[near]):
                         nearest[row] = sorted(found.tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest, pa.list_(pa.int64()))],
@@ -96,103 +98,132 @@ def spread(rows: int) -> np.ndarray:
     return np.unique(np.linspace(0, rows - 1, min(rows, STARTS)).astype(np.int64))
 
 
-def prune(units: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of each vector: the nearest, then the next that none chosen before is much nearer to.
+def prune(units: np.ndarray) -> np.ndarray:
+    """Neighbours of each vector: the nearest, then the next that none chosen before is much nearer to; -1 fills up.
 
     Rows spread over the block are candidates too, so that groups of close vectors hang together.
     """
-    out, far = [], spread(len(units))[::8]
-    for first in range(0, len(units), 256):
-        cosines = units[first:first + 256] @ units.T
-        pool = min(len(units), 4 * DEGREE)
-        near = np.argpartition(-cosines, pool - 1, axis=1)[:, :pool]
-        for i, candidates in enumerate(near):
-            candidates = np.union1d(candidates, far)
-            candidates = candidates[np.argsort(-cosines[i, candidates])]
-            candidates, chosen = candidates[candidates != first + i], []
-            while len(candidates) and len(chosen) < DEGREE:
-                best, candidates = candidates[0], candidates[1:]
-                chosen.append(best)
-                covered = SLACK * (1 - units[candidates] @ units[best]) <= 1 - cosines[i, candidates]
-                candidates = candidates[~covered]
-            out.append(np.array(chosen, np.int64))
+    units = units.astype(np.float32)
+    distances = 1 - units @ units.T
+    n, pool, far = len(units), min(len(units), 4 * DEGREE), spread(len(units))[::8]
+    out = np.full((n, DEGREE), -1)
+    for first in range(0, n, STEP_ROWS):
+        own = distances[first:first + STEP_ROWS]
+        rows = np.arange(len(own))
+        near = np.argpartition(own, pool - 1, axis=1)[:, :pool]
+        candidates = np.hstack([near, np.broadcast_to(far, (len(own), len(far)))])
+        to_own = np.take_along_axis(own, candidates, axis=1)
+        order = np.argsort(to_own, axis=1)
+        candidates, to_own = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(to_own, order, axis=1)
+        left = candidates != first + rows[:, None]
+        for step in range(DEGREE):
+            at = left.argmax(axis=1)
+            best, some = candidates[rows, at], left[rows, at]
+            if not some.any():
+                break
+            out[first + rows[some], step] = best[some]
+            left &= (SLACK * distances.ravel()[best[:, None] * n + candidates] > to_own) & (candidates != best[:, None])
     return out
 
 
 def link_block(table: pa.Table) -> pa.Table:
     """Neighbour lists within one block of a cluster."""
-    ids = table["id"].to_numpy()
-    lists = prune(unit_rows(table["vector"]))
+    ids, chosen = table["id"].to_numpy(), prune(unit_rows(table["vector"]))
+    source, step = np.nonzero(chosen >= 0)
+    target = chosen[source, step]
     # Links go both ways, so that every vector can be reached.
-    source = np.repeat(np.arange(len(ids)), [len(x) for x in lists])
-    target = np.concatenate(lists) if len(source) else np.zeros(0, np.int64)
     both = np.unique(np.r_[source * len(ids) + target, target * len(ids) + source])
-    return pa.table({"id": ids[both // len(ids)], "next": ids[both % len(ids)]})
+    bounds = np.searchsorted(both, np.arange(len(ids) + 1) * len(ids))
+    return pa.table({"id": ids, "near": pa.ListArray.from_arrays(bounds.astype(np.int32), ids[both % len(ids)])})
 
 
-def search(query: np.ndarray, units: np.ndarray, lists: list[np.ndarray], start: np.ndarray, beam: int,
-           limit: float) -> np.ndarray:
-    """Rows with a cosine of ``limit`` or more to the query, reached through the graph."""
-    seen = np.zeros(len(units), bool)
-    rows, cosines = np.zeros(0, np.int64), np.zeros(0)
-    around = start
-    while len(around):  # expand the best few, and all within range
-        seen[around] = True
-        found = units[around] @ query
-        rows, cosines = np.r_[rows, around], np.r_[cosines, found]
-        worst = np.partition(cosines, -beam)[-beam] if len(cosines) > beam else -1.0
-        fresh = around[found >= min(worst, limit - RANGE_MARGIN)]
-        around = np.unique(np.concatenate([lists[i] for i in fresh])) if len(fresh) else fresh
-        around = around[~seen[around]]
-    return rows[cosines >= limit]
-
-
-def rows_of_lists(column: pa.ChunkedArray, ids: np.ndarray) -> list[np.ndarray]:
-    """Lists of ids as positions in ``ids``; those not in it are left out."""
+def rows_of_lists(column: pa.ChunkedArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as positions in ``ids``, all in a row, and where each list begins; ids not in it are left out."""
+    column = column.combine_chunks()
+    wanted, lengths = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
     order = np.argsort(ids)
-    out = []
-    for wanted in column:
-        wanted = np.asarray(wanted.values if wanted.is_valid else [], np.int64)
-        at = order[np.minimum(np.searchsorted(ids, wanted, sorter=order), len(ids) - 1)]
-        out.append(at[ids[at] == wanted])
-    return out
+    at = order[np.minimum(np.searchsorted(ids, wanted, sorter=order), len(ids) - 1)]
+    known = ids[at] == wanted
+    return at[known], np.r_[0, np.cumsum(known)][np.r_[0, np.cumsum(lengths)]]
+
+
+def search(queries: np.ndarray, units: np.ndarray, lists: tuple[np.ndarray, np.ndarray], start: np.ndarray, beam: int,
+           limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row) with a cosine of ``limit`` or more, reached through the graph from each query's start rows."""
+    (targets, bounds), n = lists, len(units)
+    seen, best = np.zeros(len(queries) * n, bool), np.full((len(queries), beam), -1.0)
+    around, found = np.unique(np.arange(len(queries))[:, None] * n + start), []
+    while len(around):  # expand the best few of each query, and all within range
+        seen[around] = True
+        asked, rows = np.divmod(around, n)
+        if not found and start.ndim == 1:
+            cosines = (queries @ units[start].T).ravel()
+        else:
+            cosines = np.concatenate([np.einsum("ij,ij->i", queries[asked[i:i + PAIRS]], units[rows[i:i + PAIRS]])
+                                      for i in range(0, len(around), PAIRS)])
+        found.append(around[cosines >= limit])
+        better = np.flatnonzero(cosines > best[asked, -1])
+        better = better[np.lexsort((-cosines[better], asked[better]))]
+        rank = np.arange(len(better)) - np.searchsorted(asked[better], asked[better])
+        top, few = np.full_like(best, -1.0), better[rank < beam]
+        top[asked[few], rank[rank < beam]] = cosines[few]
+        best = -np.sort(-np.hstack([best, top]), axis=1)[:, :beam]
+        fresh = np.flatnonzero(cosines >= np.minimum(best[:, -1], limit - RANGE_MARGIN)[asked])
+        reached = np.zeros_like(seen)
+        for some in np.array_split(fresh, len(fresh) * 8 * DEGREE // CELLS + 1):
+            sizes = bounds[rows[some] + 1] - bounds[rows[some]]
+            places = np.arange(sizes.sum()) + np.repeat(bounds[rows[some]] - np.cumsum(sizes) + sizes, sizes)
+            reached[np.repeat(asked[some] * n, sizes) + targets[places]] = True
+        around = np.flatnonzero(reached & ~seen)
+    return np.divmod(np.concatenate(found), n)
+
+
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each row's smallest row known to hang together with it, after linking rows ``a`` with rows ``b``."""
+    while True:
+        joined, low = root.copy(), np.minimum(root[a], root[b])
+        np.minimum.at(joined, root[a], low)
+        np.minimum.at(joined, root[b], low)
+        joined = joined[joined]
+        if (joined == root).all():
+            return root
+        root = joined
 
 
 def search_blocks(limit: float, compare_all: bool) -> Callable[[pa.Table], pa.Table]:
     """(id, links, root) of one pair of blocks: links counted for its queries, and what each vector hangs together with.
 
-    With ``compare_all``, the search starts from all rows at once and so misses nothing.
+    With ``compare_all``, all rows are compared instead of searched, which misses nothing.
     """
     def run(table: pa.Table) -> pa.Table:
         stored, asked = (np.flatnonzero(table[c].to_numpy(zero_copy_only=False)) for c in ("is_stored", "is_asked"))
         ids, weights, units = table["id"].to_numpy(), table["n"].to_numpy(), unit_rows(table["vector"])
-        clusters, here = np.array(table["clusters"].to_pylist()), table["cluster"][0].as_py()
-        links, root, edges = np.zeros(len(ids), np.int64), ids.copy(), []
-        if len(stored):
-            block, position = units[stored], {row: at for at, row in enumerate(stored)}
+        clusters = table["clusters"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        here, links, root = table["cluster"][0].as_py(), np.zeros(len(ids), np.int64), np.arange(len(ids))
+        if len(stored) and len(asked):
+            block, position = units[stored], np.full(len(ids), -1)
+            position[stored] = np.arange(len(stored))
             lists = rows_of_lists(table["near"].take(pa.array(stored)), ids[stored])
             medoid = np.argmax(block @ block.mean(axis=0))
-            starts = np.arange(len(stored)) if compare_all else np.union1d(spread(len(stored)), medoid)
-        for row in asked if len(stored) else ():
-            own = position.get(row)
-            # A vector of this block is near its neighbours already.
-            near_start = own is not None and not compare_all
-            found = stored[search(units[row], block, lists, np.unique([medoid, own]) if near_start else starts,
-                                  1 if near_start else BEAM, limit)]
-            found = found[found != row]
-            if len(found):
-                edges.append((row, found))
+            starts = np.union1d(spread(len(stored)), medoid)
+            near_start = position[asked[0]] >= 0  # a vector of this block is near its neighbours already
+            for first in range(0, len(asked), STEP_ROWS):
+                rows = asked[first:first + STEP_ROWS]
+                if compare_all:
+                    query, found = np.nonzero(units[rows] @ block.T >= limit)
+                elif near_start:
+                    start = np.stack([position[rows], np.full(len(rows), medoid)], axis=1)
+                    query, found = search(units[rows], block, lists, start, 1, limit)
+                else:
+                    query, found = search(units[rows], block, lists, starts, BEAM, limit)
+                one, other = rows[query], stored[found]
+                one, other = one[one != other], other[one != other]
+                root = join_roots(root, one, other)
                 # A pair that shares several clusters counts in the first of them.
-                shared = np.where(np.isin(clusters[found], clusters[row]), clusters[found], np.iinfo(np.int64).max)
-                links[row] = weights[found[shared.min(axis=1) == here]].sum()
-        changed = True
-        while changed:
-            before = root.copy()
-            for row, found in edges:
-                low = min(root[row], root[found].min())
-                root[row], root[found] = low, low
-            changed = (before != root).any()
-        return pa.table({"id": ids, "links": links, "root": root})
+                shared = (clusters[one][:, :, None] == clusters[other][:, None, :]).any(axis=2)
+                counts = np.where(shared, clusters[one], np.iinfo(np.int64).max).min(axis=1) == here
+                np.add.at(links, one[counts], weights[other[counts]])
+        return pa.table({"id": ids, "links": links, "root": ids[root]})
     return run
 
 
@@ -210,8 +241,8 @@ def find_links(classes: DataFrame, limit: float, overlap: int | None) -> DataFra
     placed = dealt.join(F.broadcast(sizes), place).withColumn(  # a row per centre
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     graph = placed.select(*place, "block", "id", "vector").groupBy(*place, "block").applyInArrow(
-        link_block, "id long, next long")
-    near = stage(graph.groupBy("id").agg(F.collect_set("next").alias("near")), "neighbours")
+        link_block, "id long, near array<long>")
+    near = stage(graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "neighbours")
 
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     pairs = F.array_distinct(F.concat(F.transform(others, lambda o: F.struct(F.col("block").alias("store"), o.alias("ask"))),

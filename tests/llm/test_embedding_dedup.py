@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from statmart.llm import embedding_dedup
@@ -106,3 +109,29 @@ def test_all_pairs_are_compared_where_the_graph_misses_links(spark, monkeypatch)
     expected = brute_force(rows)
     for r in embedding_dedup.near_duplicate_vectors(vectors).collect():
         assert (r.n_links, r.component_id) == expected[r.id][:2]
+
+
+def test_many_vectors_are_linked_and_searched_at_once():
+    """Made-up vectors with near copies: array operations on many rows, not several calls for each vector."""
+    rng, n = np.random.default_rng(8), 2400
+    vectors = rng.normal(size=(n, 64))
+    vectors[2000:] = vectors[:400] + rng.normal(size=(400, 64)) * 0.2
+    table = pa.table({
+        "id": np.arange(n) * 3, "n": np.ones(n, np.int64), "vector": pa.array(vectors.tolist(), pa.list_(pa.float64())),
+        "clusters": pa.array([[4]] * n, pa.list_(pa.int64())), "cluster": np.full(n, 4), "is_stored": np.ones(n, bool),
+        "is_asked": np.ones(n, bool)})
+    calls = 0
+
+    def count(frame, event, argument):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        linked = table.append_column("near", embedding_dedup.link_block(table)["near"])
+        found = embedding_dedup.search_blocks(0.93, False)(linked)
+    finally:
+        sys.setprofile(None)
+    units = embedding_dedup.unit_rows(table["vector"])
+    assert found["links"].to_pylist() == ((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()
+    assert calls < 4 * n
