@@ -41,6 +41,10 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], kept: int):
         self.encode, self.kept, self.known = encode, kept, {}
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that each follow a space."""
+        return self.encode([" " + piece for piece in pieces])
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         cut = [pieces(text) for text in texts]
         starts = self.encode([parts[0] for parts in cut])
@@ -48,7 +52,7 @@ class PieceEncoder:
         if len(self.known) + len(new) > self.kept:
             self.known, new = {}, set().union(*(parts[1:] for parts in cut))
         new = list(new)
-        self.known.update(zip(new, self.encode([" " + piece for piece in new])))
+        self.known.update(zip(new, self.encode_pieces(new)))
         ids_of = self.known.__getitem__
         return [np.frombuffer(start + b"".join(map(ids_of, parts[1:])), np.int32)
                 for start, parts in zip(starts, cut)]

@@ -9,8 +9,11 @@ operations and any document can be cut out.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +30,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 #: Encoded pieces that a worker keeps, about 200 MB; merging a new one takes far longer than finding it.
 KEPT_PIECES = 1_000_000
+#: Latin letters, and what follows them from an ASCII character on that is no letter.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([\x00-@\[-`{-\x7F].*)?", re.DOTALL)
+#: The characters by which byte-level BPE writes bytes: visible ones stand for themselves, the others for 256 and on.
+BYTE_SIGNS = np.arange(256, dtype="<u2")
+BYTE_SIGNS[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
 #: Selector k packs COUNTS[k] ids of WIDTHS[k] bits; the last one is the escape for a single wide value.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -72,6 +80,29 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
+class WordEncoder(PieceEncoder):
+    """Merges the letters of a piece by themselves, as byte-level BPE splits words from what follows them.
+
+    The tokenizer's work on a text around its merges takes longer than the merges of a word.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], kept: int, merge: Callable[[str], list]):
+        super().__init__(encode, kept)
+        self.merge = merge
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        cut = [found.groups("") if (found := WORD.fullmatch(piece)) else ("", " " + piece) for piece in pieces]
+        rests = list({rest for _, rest in cut})
+        rest_ids = dict(zip(rests, self.encode(rests)))
+        words = list({word for word, _ in cut}.difference(self.known))
+        signs = BYTE_SIGNS[np.frombuffer("".join(f" {word}" for word in words).encode(), np.uint8)]
+        space = chr(BYTE_SIGNS[ord(" ")])
+        new = {word: array("i", [x.id for x in self.merge(space + text)]).tobytes()
+               for word, text in zip(words, signs.tobytes().decode("utf-16-le").split(space)[1:])}
+        new[""] = b""
+        return [(new[word] if word in new else self.known[word]) + rest_ids[rest] for word, rest in cut]
+
+
 def encoder_of(tokenizer: str) -> PieceEncoder:
     """The encoder for a tokenizer, given as JSON, which a worker keeps between tasks."""
     return keep(("tokenizer", hash(tokenizer)), lambda: new_encoder(tokenizer))
@@ -86,6 +117,12 @@ def new_encoder(tokenizer: str) -> PieceEncoder:
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, np.int32).tobytes() for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    settings = json.loads(tokenizer)
+    splitter = settings["pre_tokenizer"] or {}
+    if (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+            and not settings["normalizer"] and all(x["special"] for x in settings["added_tokens"])):
+        return WordEncoder(encode, KEPT_PIECES, model.model.tokenize)
     return PieceEncoder(encode, KEPT_PIECES)
 
 

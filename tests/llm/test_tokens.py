@@ -90,3 +90,32 @@ def test_token_files_match_the_library(spark, folder_of, docs):
 def test_packed_values_come_back(values):
     words = token_files.pack(np.array(values, np.uint64))
     assert token_files.unpack(words, len(values)).tolist() == values
+
+
+@pytest.fixture(scope="module")
+def tokenizer_text():
+    with open(os.path.join(FOLDER, token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_words_are_merged_without_encoding_each_as_a_text(tokenizer_text):
+    """Made-up words, each with and without a mark behind it."""
+    encoder, given_texts = token_files.new_encoder(tokenizer_text), []
+    encode = encoder.encode
+    encoder.encode = lambda texts: given_texts.extend(texts) or encode(texts)
+    words = [f"{a}{b}{c}" for a in ("ba", "ßo", "Ki") for b in ("lu", "né", "to", "ri") for c in ("mix", "ǆa", "s", "wen")]
+    text = "First " + " ".join([*words, *(word + mark for word in words for mark in (".", "'s", ",\n"))])
+    library = Tokenizer.from_str(tokenizer_text)
+    assert encoder([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(given_texts) < 10
+
+
+def test_any_text_gets_the_ids_of_the_tokenizer(tokenizer_text):
+    encoder, library = token_files.new_encoder(tokenizer_text), Tokenizer.from_str(tokenizer_text)
+    alphabet = st.sampled_from(list("aAeéthing    \n\t\x1c\x85\xad\u0301 　'sd.1漢😀ß_×ŋɐʰ"))
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet, max_size=60))
+    def check(text):
+        assert encoder([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    check()
